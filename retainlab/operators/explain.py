@@ -151,11 +151,11 @@ def representative_rows(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline,
     )
 
 
-def score_profiles(profiles: DataFrame, card: SC.Scorecard, base: SC.Baseline, top_n: int = 10,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per profile: probability, risk tier, base value and the largest contributions; all null
-    when an encoded value is null. Redelivered copies (same profile_id) are scored once."""
-    framed = SC.scoring_frame(profiles.dropDuplicates(["profile_id"]))
+def score_profile_rows(profiles: DataFrame, card: SC.Scorecard, base: SC.Baseline, top_n: int = 10,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per profile row: probability, risk tier, base value and the largest contributions; all null
+    when an encoded value is null. A projection only, so it also runs on a stream."""
+    framed = SC.scoring_frame(profiles)
     z = SC.log_odds(card)
     return framed.select(
         "profile_id",
@@ -165,3 +165,9 @@ def score_profiles(profiles: DataFrame, card: SC.Scorecard, base: SC.Baseline, t
         F.when(z.isNull(), F.lit(None)).otherwise(SC.top_features(card, base, top_n)).alias("top_features"),
         *keep,
     )
+
+
+def score_profiles(profiles: DataFrame, card: SC.Scorecard, base: SC.Baseline, top_n: int = 10,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scores each profile_id once (redelivered copies are identical rows)."""
+    return score_profile_rows(profiles.dropDuplicates(["profile_id"]), card, base, top_n, keep)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import explain as X
 from ..operators import scorecard as SC
 from ..session import run_folder
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..sources.validated import read_valid_employees
 from ..spec import CLAMPED, DEFAULT_SCORECARD, EMPLOYEES, ENGINEERED
 from .descriptive import FEATURED_EMPLOYEES_SQL
@@ -250,3 +250,19 @@ SELECT model_name, ROW_NUMBER() OVER (PARTITION BY model_name ORDER BY abs(coeff
        CASE WHEN coefficient > 0 THEN '(+) higher attrition risk' ELSE '(-) lower attrition risk' END AS direction
 FROM t
 """
+
+
+def score_profiles_stream(spark: SparkSession, data_dir: str, scorecard: str = DEFAULT_SCORECARD,
+                          out_dir: str | None = None, source: str | None = None) -> DataFrame:
+    """Scores the profiles as a stream until everything that has arrived is consumed, then
+    returns every scored row committed so far. Rerunning resumes from the checkpoint."""
+    from ..streaming import profiles as stream
+
+    card, base, _ = _card_and_baseline(spark, data_dir, scorecard)
+    src = source or table_path(data_dir, "profiles")
+    location = stream.stream_location(spark, src, card.model_name, out_dir)
+    query = stream.start(spark, src, card, base, location)
+    query.awaitTermination()
+    if query.exception():
+        raise RuntimeError(f"profile scoring stream failed: {query.exception()}")
+    return stream.output(spark, location)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -38,8 +39,11 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when both hold the same multiset of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when both hold the same multiset of rows: one aggregation counts each distinct row on
+    either side (nulls group together) and looks for a row whose counts differ."""
+    tagged = a.withColumn("_side", F.lit(1)).unionByName(b.withColumn("_side", F.lit(-1)))
+    diff = tagged.groupBy(*a.columns).agg(F.sum("_side").alias("_d")).filter(F.col("_d") != 0)
+    return diff.isEmpty()
 
 
 def roundtrip(df: DataFrame, folder: str) -> DataFrame:
