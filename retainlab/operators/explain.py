@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import global_direction, local_direction
 from . import scorecard as SC
+from ..session import cut_lineage
 from .quantiles import exact_percentiles
 
 
@@ -47,16 +48,15 @@ def attribution_baseline(background: DataFrame, cards: list[SC.Scorecard]) -> Da
 
 def shap_values(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline, id_column: str = "Employee_ID") -> DataFrame:
     """One row per input row and term: encoded value and attribution coefficient x (value - mean)."""
-    scored = SC.scoring_frame(rows).select(id_column, SC.contributions(card, base).alias("c"))
-    return scored.select(id_column, F.inline("c")).select(
+    framed = SC.scored(SC.scoring_frame(rows), card).select(id_column, SC.contributions(card, base).alias("c"))
+    return framed.select(id_column, F.inline("c")).select(
         id_column, "position", "feature", F.col("value").alias("transformed_value"), F.col("contribution").alias("shap_value")
     )
 
 
 def shap_importance(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline) -> DataFrame:
     """Terms ranked by mean |attribution| over the rows (ties by position), with the signed mean."""
-    items = SC.contributions(card, base)
-    framed = SC.scoring_frame(rows).select(items.alias("c"))
+    framed = SC.scored(SC.scoring_frame(rows), card).select(SC.contributions(card, base).alias("c"))
     aggs = []
     for i, _ in enumerate(card.terms):
         aggs += [F.avg(F.abs(F.col("c")[i]["contribution"])).alias(f"a{i}"), F.avg(F.col("c")[i]["contribution"]).alias(f"s{i}")]
@@ -77,7 +77,7 @@ def local_top_features(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline, t
                        id_column: str = "Employee_ID") -> DataFrame:
     """Per row, its ``top_n`` terms by |attribution|, one output row each."""
     top = SC.ranked(SC.contributions(card, base), top_n)
-    framed = SC.scoring_frame(rows).select(id_column, top.alias("t"))
+    framed = SC.scored(SC.scoring_frame(rows), card).select(id_column, top.alias("t"))
     return framed.select(id_column, F.posexplode("t").alias("i", "e")).select(
         id_column, (F.col("i") + 1).cast("int").alias("feature_rank"), F.col("e.feature").alias("feature"),
         F.col("e.contribution").alias("shap_value"), F.abs("e.contribution").alias("abs_shap"),
@@ -89,7 +89,7 @@ def local_coef_deviation(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline,
                          id_column: str = "profile_id") -> DataFrame:
     """Per row, its ``top_n`` terms by |coefficient x deviation from the background mean|."""
     top = SC.ranked(SC.contributions(card, base), top_n)
-    framed = SC.scoring_frame(rows).select(id_column, top.alias("t"))
+    framed = SC.scored(SC.scoring_frame(rows), card).select(id_column, top.alias("t"))
     return framed.select(id_column, F.posexplode("t").alias("i", "e")).select(
         id_column, (F.col("i") + 1).cast("int").alias("feature_rank"), F.col("e.feature").alias("feature"),
         F.col("e.coef").alias("coef"), F.col("e.value").alias("transformed_value"), F.col("e.mean").alias("background_mean"),
@@ -101,7 +101,10 @@ def local_coef_deviation(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline,
 def risk_tiers(rows: DataFrame, cards: list[SC.Scorecard]) -> DataFrame:
     """Rows per scorecard and risk tier: every card scores the same scan, then one aggregation."""
     framed = SC.scoring_frame(rows)
-    per_card = F.array(*[F.struct(F.lit(c.model_name).alias("model_name"), SC.tier(c).alias("risk_label")) for c in cards])
+    for i, c in enumerate(cards):
+        framed = SC.scored(framed, c, str(i))
+    per_card = F.array(*[F.struct(F.lit(c.model_name).alias("model_name"), SC.tier(c, str(i)).alias("risk_label"))
+                         for i, c in enumerate(cards)])
     return (
         framed.select(F.inline(per_card))
         .groupBy("model_name", "risk_label").agg(F.count(F.lit(1)).alias("employees"))
@@ -110,8 +113,8 @@ def risk_tiers(rows: DataFrame, cards: list[SC.Scorecard]) -> DataFrame:
 
 def explain_batch(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline, id_column: str = "Employee_ID") -> DataFrame:
     """Per row: probability, risk tier and the three largest attributions, padded with '' and 0.0."""
-    framed = SC.scoring_frame(rows).select(
-        id_column, SC.probability(card).alias("attrition_probability"), SC.tier(card).alias("risk_label"),
+    framed = SC.scored(SC.scoring_frame(rows), card).select(
+        id_column, F.col("_p").alias("attrition_probability"), SC.tier(card).alias("risk_label"),
         SC.ranked(SC.contributions(card, base), 3).alias("t"),
     )
     out = [id_column, "attrition_probability", "risk_label"]
@@ -127,21 +130,24 @@ def representative_rows(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline,
                         top_n: int = 5, id_column: str = "Employee_ID") -> DataFrame:
     """The rows scoring nearest each percentile of the probabilities, with their top attributions.
 
-    Percentile targets are exact (distributed rank search); the nearest row per target is one
-    aggregation with ``min_by`` keyed on (distance, id), so ties go to the lowest id.
+    Probabilities are written once to the checkpoint folder; percentile targets are exact
+    (distributed rank search over that column); the nearest row per target is one aggregation with
+    ``min_by`` keyed on (distance, id), ties to the lowest id. Attributions are then computed for
+    the chosen rows only, found again by a hash of their values through a broadcast of five keys.
     """
-    scored = SC.scoring_frame(rows).select(
-        id_column, SC.probability(card).alias("p"), SC.tier(card).alias("risk_label"),
-        SC.ranked(SC.contributions(card, base), top_n).alias("t"),
-    ).filter(F.col("p").isNotNull())
-    targets = exact_percentiles(scored, "p", [q / 100.0 for q in percentiles])
+    framed = SC.scored(SC.scoring_frame(rows), card).withColumn("_rk", F.xxhash64(*[F.col(c) for c in rows.columns]))
+    probs = cut_lineage(framed.select(id_column, F.col("_p").alias("p"), "_rk").filter(F.col("p").isNotNull()))
+    targets = exact_percentiles(probs, "p", [q / 100.0 for q in percentiles])
     picks = []
     for i, (q, target) in enumerate(zip(percentiles, targets)):
-        key = F.struct(F.abs(F.col("p") - F.lit(target)).alias("d"), F.col(id_column).alias("id"), F.col("p").alias("pp"))
-        picks.append(F.min_by(F.struct(F.lit(f"sample_{i + 1}_pct{q}").alias("employee_sample"), id_column,
-                                       F.col("p").alias("predicted_probability"), "risk_label", "t"), key).alias(f"s{i}"))
-    chosen = scored.agg(*picks)
-    one = chosen.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(percentiles))])).alias("s")).select("s.*")
+        key = F.struct(F.abs(F.col("p") - F.lit(target)).alias("d"), F.col(id_column).alias("id"), F.col("_rk").alias("rk"))
+        picks.append(F.min_by(F.struct(F.lit(f"sample_{i + 1}_pct{q}").alias("employee_sample"),
+                                       F.col(id_column).alias("_id"), F.col("_rk").alias("_key")), key).alias(f"s{i}"))
+    chosen = probs.agg(*picks).select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(percentiles))])).alias("s")).select("s.*")
+    detail = framed.join(F.broadcast(chosen), (framed["_rk"] == chosen["_key"]) & (framed[id_column] == chosen["_id"]))
+    one = detail.select("employee_sample", id_column, F.col("_p").alias("predicted_probability"),
+                        SC.tier(card).alias("risk_label"), SC.ranked(SC.contributions(card, base), top_n).alias("t"))
+    one = one.dropDuplicates(["employee_sample"])
     return one.select("employee_sample", id_column, "predicted_probability", "risk_label",
                       F.posexplode("t").alias("i", "e")).select(
         "employee_sample", id_column, "predicted_probability", "risk_label",
@@ -155,14 +161,13 @@ def score_profile_rows(profiles: DataFrame, card: SC.Scorecard, base: SC.Baselin
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Per profile row: probability, risk tier, base value and the largest contributions; all null
     when an encoded value is null. A projection only, so it also runs on a stream."""
-    framed = SC.scoring_frame(profiles)
-    z = SC.log_odds(card)
+    framed = SC.scored(SC.scoring_frame(profiles), card)
     return framed.select(
         "profile_id",
-        SC.probability(card).alias("attrition_probability"),
+        F.col("_p").alias("attrition_probability"),
         SC.tier(card).alias("risk_label"),
         F.lit(base.base_value).alias("base_value"),
-        F.when(z.isNull(), F.lit(None)).otherwise(SC.top_features(card, base, top_n)).alias("top_features"),
+        F.when(F.col("_z").isNull(), F.lit(None)).otherwise(SC.top_features(card, base, top_n)).alias("top_features"),
         *keep,
     )
 

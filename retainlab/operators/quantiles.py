@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def kth_values(values: DataFrame, ranks: list[int], buckets: int = 4096, small: int = 20000) -> dict[int, float]:
     """Values at the given 0-based ranks of the non-null column ``v`` in ascending order."""
@@ -29,7 +31,6 @@ def kth_values(values: DataFrame, ranks: list[int], buckets: int = 4096, small:
     pending = {k: (stats["lo"], stats["hi"], 0) for k in set(ranks)}
     found: dict[int, float] = {}
     while pending:
-        ranges = sorted(set(pending.values()))
         for k, (lo, hi, below) in list(pending.items()):
             if lo == hi:
                 found[k] = lo
@@ -38,23 +39,32 @@ def kth_values(values: DataFrame, ranks: list[int], buckets: int = 4096, small:
         if not ranges:
             break
         hist = _histograms(values, ranges, buckets)
+        to_read: dict[int, tuple[float, float, int]] = {}
         for k, (lo, hi, below) in list(pending.items()):
-            rid = ranges.index((lo, hi, below))
             seen = below
-            for b, cnt, bmin, bmax in hist[rid]:
+            for b, cnt, bmin, bmax in hist[ranges.index((lo, hi, below))]:
                 if k < seen + cnt:
                     if bmin == bmax:
                         found[k] = bmin
                         del pending[k]
                     elif cnt <= small:
-                        vals = [r["v"] for r in values.filter((F.col("v") >= bmin) & (F.col("v") <= bmax))
-                                .orderBy("v").limit(k - seen + 1).collect()]
-                        found[k] = vals[k - seen]
+                        to_read[k] = (bmin, bmax, seen)
                         del pending[k]
                     else:
                         pending[k] = (bmin, bmax, seen)
                     break
                 seen += cnt
+        if to_read:
+            # one job reads every small bucket still needed (at most ``small`` values each)
+            spans = sorted(set((lo, hi) for lo, hi, _ in to_read.values()))
+            cond = None
+            for lo, hi in spans:
+                c = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
+                cond = c if cond is None else cond | c
+            got = sorted(r["v"] for r in values.filter(cond).select("v").collect())
+            for k, (lo, hi, seen) in to_read.items():
+                inside = [v for v in got if lo <= v <= hi]
+                found[k] = inside[k - seen]
     return found
 
 
@@ -81,6 +91,8 @@ def _histograms(values: DataFrame, ranges: list[tuple[float, float, int]], bucke
 def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     """Linear-interpolation quantiles: for level q, position (n - 1) q in the ascending values."""
     values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    if not df.isLocal():
+        values = cut_lineage(values)
     n = values.count()
     if n == 0:
         return [None for _ in probs]

@@ -109,6 +109,22 @@ def probability(card: Scorecard) -> Column:
     return sigmoid(log_odds(card))
 
 
+def x_name(t: Term, tag: str = "") -> str:
+    return f"_x{tag}_{t.position}"
+
+
+def scored(df: DataFrame, card: Scorecard, tag: str = "") -> DataFrame:
+    """Adds the encoded value of every term (``_x<tag>_<position>``), then ``_z<tag>`` (log-odds)
+    and ``_p<tag>`` (probability), each stage its own projection: the encodings are computed once
+    and shared by the score and the attributions, and the probability once for every tier test."""
+    enc = df.select("*", *[encode(t).alias(x_name(t, tag)) for t in card.terms])
+    z = F.lit(card.intercept)
+    for t in card.terms:
+        z = z + F.lit(t.coefficient) * F.col(x_name(t, tag))
+    with_z = enc.withColumn(f"_z{tag}", z)
+    return with_z.withColumn(f"_p{tag}", sigmoid(F.col(f"_z{tag}")))
+
+
 @dataclass(frozen=True)
 class Baseline:
     """Background mean of each encoded term and the resulting base value in log-odds."""
@@ -136,12 +152,12 @@ def fit_baselines(background: DataFrame, cards: list[Scorecard]) -> list[Baselin
     return out
 
 
-def contributions(card: Scorecard, base: Baseline) -> Column:
-    """Per row, an array over terms of struct(position, feature, value, contribution), where
-    contribution = coefficient x (encoded value - background mean)."""
+def contributions(card: Scorecard, base: Baseline, tag: str = "") -> Column:
+    """Per row of a ``scored`` frame, an array over terms of struct(position, feature, value,
+    contribution, coef, mean), where contribution = coefficient x (encoded value - background mean)."""
     items = []
     for t, m in zip(card.terms, base.means):
-        x = encode(t)
+        x = F.col(x_name(t, tag))
         mean = F.lit(m).cast("double")
         items.append(F.struct(
             F.lit(t.position).alias("position"), F.lit(t.feature).alias("feature"), x.alias("value"),
@@ -161,12 +177,13 @@ def ranked(items: Column, n: int | None = None) -> Column:
     return F.slice(ordered, 1, n) if n else ordered
 
 
-def top_features(card: Scorecard, base: Baseline, n: int = 10) -> Column:
+def top_features(card: Scorecard, base: Baseline, n: int = 10, tag: str = "") -> Column:
     """The ``n`` largest contributions as struct(feature, contribution, direction)."""
-    return F.transform(ranked(contributions(card, base), n), lambda e: F.struct(
+    return F.transform(ranked(contributions(card, base, tag), n), lambda e: F.struct(
         e["feature"].alias("feature"), e["contribution"].alias("contribution"),
         local_direction(e["contribution"]).alias("direction")))
 
 
-def tier(card: Scorecard) -> Column:
-    return risk_tier(probability(card), card.threshold)
+def tier(card: Scorecard, tag: str = "") -> Column:
+    """Risk tier from the ``_p<tag>`` column of a ``scored`` frame."""
+    return risk_tier(F.col(f"_p{tag}"), card.threshold)

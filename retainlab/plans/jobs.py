@@ -38,9 +38,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, scorecard: str = DEFAULT
     later = spark.newSession()
     card2, base2 = scorecard_store.load(later, folder)
     valid = explanation.read_valid_employees(later, data_dir)
-    z = SC.log_odds(card2)
-    return SC.scoring_frame(valid).select(
-        "Employee_ID", z.alias("log_odds"), SC.probability(card2).alias("attrition_probability"),
+    return SC.scored(SC.scoring_frame(valid), card2).select(
+        "Employee_ID", F.col("_z").alias("log_odds"), F.col("_p").alias("attrition_probability"),
         F.lit(base2.base_value).alias("base_value"),
     )
 

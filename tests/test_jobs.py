@@ -53,8 +53,8 @@ def test_missing_term_fails_on_reload(spark, sf, tmp_path):
 def test_attributions_add_up_to_log_odds(spark, sf):
     card, base, valid = explanation._card_and_baseline(spark, sf, "LR_balanced/clamp_and_flag")
     from pyspark.sql import functions as F
-    framed = SC.scoring_frame(valid).select(
-        SC.log_odds(card).alias("z"),
+    framed = SC.scored(SC.scoring_frame(valid), card).select(
+        F.col("_z").alias("z"),
         F.aggregate(F.transform(SC.contributions(card, base), lambda e: e["contribution"]), F.lit(0.0), lambda a, b: a + b).alias("s"))
     worst = framed.filter("z is not null").select(F.max(F.abs(F.col("z") - F.col("s") - F.lit(base.base_value)))).first()[0]
     assert worst < 1e-9
