@@ -30,20 +30,15 @@ def coefficient_importance(scorecards: DataFrame, absolute: bool = True, top_n:
 
 def attribution_baseline(background: DataFrame, cards: list[SC.Scorecard]) -> DataFrame:
     """Per card and term: coefficient, background mean of the encoded value and the card's base
-    value (intercept + sum of coefficient x mean). One aggregation for all cards."""
-    means = SC.baseline_means(background, cards)
-    parts = []
-    for i, c in enumerate(cards):
-        base = F.lit(c.intercept)
-        for t in c.terms:
-            base = base + F.lit(t.coefficient) * F.coalesce(F.col(f"m{i}_{t.position}"), F.lit(0.0))
-        parts += [
-            F.struct(F.lit(c.model_name).alias("model_name"), F.lit(t.position).alias("position"),
-                     F.lit(t.feature).alias("feature"), F.lit(t.coefficient).alias("coefficient"),
-                     F.col(f"m{i}_{t.position}").alias("mean_value"), base.alias("base_value"))
-            for t in c.terms
-        ]
-    return means.select(F.inline(F.array(*parts)))
+    value (intercept + sum of coefficient x mean). One aggregation for all cards; its single row
+    (one mean per term) comes to the driver, which lays out the table of terms."""
+    baselines = SC.fit_baselines(background, cards)
+    rows = [
+        (c.model_name, t.position, t.feature, t.coefficient, m, b.base_value)
+        for c, b in zip(cards, baselines) for t, m in zip(c.terms, b.means)
+    ]
+    schema = "model_name string, position int, feature string, coefficient double, mean_value double, base_value double"
+    return background.sparkSession.createDataFrame(rows, schema)
 
 
 def shap_values(rows: DataFrame, card: SC.Scorecard, base: SC.Baseline, id_column: str = "Employee_ID") -> DataFrame:

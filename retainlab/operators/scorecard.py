@@ -134,11 +134,34 @@ class Baseline:
     base_value: float
 
 
+def _mean_key(t: Term) -> tuple:
+    """Terms whose background mean comes from the same aggregate share a key. Ordinal and scaled
+    terms of one source share the source's mean: the mean of (x - c) / s is (mean(x) - c) / s."""
+    if t.kind in ("ordinal", "scaled"):
+        return ("num", t.source)
+    return (t.kind, t.source, t.levels)
+
+
 def baseline_means(background: DataFrame, cards: list[Scorecard]) -> DataFrame:
-    """One row: the mean encoded value of every term of every card (nulls skipped), computed in a
-    single aggregation over the background rows."""
-    aggs = [F.avg(encode(t)).alias(f"m{i}_{t.position}") for i, c in enumerate(cards) for t in c.terms]
-    return scoring_frame(background).agg(*aggs)
+    """One row: the mean encoded value of every term of every card (nulls skipped). One
+    aggregation computes each distinct input mean once, however many cards share it."""
+    keys: dict[tuple, str] = {}
+    aggs = []
+    for c in cards:
+        for t in c.terms:
+            k = _mean_key(t)
+            if k not in keys:
+                keys[k] = f"a{len(keys)}"
+                expr = F.col(t.source).cast("double") if k[0] == "num" else encode(t)
+                aggs.append(F.avg(expr).alias(keys[k]))
+    stats = scoring_frame(background).agg(*aggs)
+    cols = []
+    for i, c in enumerate(cards):
+        for t in c.terms:
+            a = F.col(keys[_mean_key(t)])
+            m = (a - F.lit(float(t.center))) / F.lit(float(t.scale)) if t.kind == "scaled" else a
+            cols.append(m.alias(f"m{i}_{t.position}"))
+    return stats.select(*cols)
 
 
 def fit_baselines(background: DataFrame, cards: list[Scorecard]) -> list[Baseline]:
