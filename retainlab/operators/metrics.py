@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 DEFAULT_THRESHOLDS = tuple(round(0.10 + 0.05 * i, 2) for i in range(17))
 GROUPS = ["config_id", "split", "fold"]
 
@@ -87,20 +89,40 @@ def score_counts(scores: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
+def checkpointed_counts(scores: DataFrame, groups: list[str]) -> DataFrame:
+    """``score_counts`` materialised in the shared checkpoint folder."""
+    return cut_lineage(score_counts(scores, groups))
+
+
+def confusion_from_counts(counts: DataFrame, groups: list[str], threshold: float = 0.5) -> DataFrame:
+    """``confusion`` computed from per-(group, score) counts instead of the rows."""
+    pred = F.col("score") >= F.lit(float(threshold))
+    g = counts.groupBy(*groups).agg(
+        F.sum(F.when(~pred, F.col("neg")).otherwise(0)).alias("tn"), F.sum(F.when(pred, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~pred, F.col("pos")).otherwise(0)).alias("fn"), F.sum(F.when(pred, F.col("pos")).otherwise(0)).alias("tp"),
+    )
+    g = g.select(*groups, *[F.col(c).cast("bigint").alias(c) for c in ("tn", "fp", "fn", "tp")])
+    p, r, f = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
+    return g.select(*groups, "tn", "fp", "fn", "tp", p.alias("precision"), r.alias("recall"), f.alias("f1"))
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def curve(scores: DataFrame, groups: list[str], buckets: int = 1024) -> DataFrame:
+def curve(scores: DataFrame, groups: list[str], buckets: int = 1024, counts: DataFrame | None = None) -> DataFrame:
     """Per group and distinct score s (descending): pos, neg at s, running tp and fp (rows with
     score >= s) and the group's totals P and N.
 
-    Scores are probabilities in [0, 1]; values outside are clamped into the end buckets, which
-    keeps the bucket order consistent with the score order.
+    The per-(group, score) counts are written once to the checkpoint folder: the scores are read
+    and shuffled once, and both the bucket offsets and the running totals read the (much smaller)
+    count table. Scores are probabilities in [0, 1]; values outside are clamped into the end
+    buckets, which keeps the bucket order consistent with the score order.
     """
-    counts = score_counts(scores, groups).withColumn(
+    counts = counts if counts is not None else checkpointed_counts(scores, groups)
+    counts = counts.withColumn(
         "_b", F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor(F.col("score") * buckets).cast("int")))
     )
     per_bucket = counts.groupBy(*groups, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))

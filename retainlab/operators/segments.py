@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 from ..spec import (
     OUTCOME_COUNT_COLUMNS,
     OUTCOME_STAT_COLUMNS,
@@ -177,23 +179,25 @@ def histogram(df: DataFrame, column: str = "Average_Hours_Worked_Per_Week", nbin
               target: str = "Attrition") -> DataFrame:
     """Equal-width bin counts over [min, max] of the column, for 'all' rows and per outcome value.
 
-    The range is a one-row aggregate broadcast to the scan; counts are grouped per (outcome, bin)
-    and the 'all' series is summed from them, so rows are never duplicated. Empty bins are filled
-    from a generated bin list.
+    One scan: rows are counted per (outcome, exact value) with map-side partial aggregation, and
+    that table (at most distinct values x outcomes rows) is written to the checkpoint folder. The
+    range, the bins, the 'all' series and the list of series all come from it. Empty bins are
+    filled from a generated bin list.
     """
     v = F.col(column).cast("double")
-    rng = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    per_value = cut_lineage(
+        df.filter(v.isNotNull()).groupBy(F.col(target).alias("series"), v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    rng = per_value.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     span = F.col("hi") - F.col("lo")
     bin_of = F.when(span == 0, F.lit(1)).otherwise(
-        F.least(F.lit(nbins), (F.lit(1) + F.floor((v - F.col("lo")) * F.lit(nbins) / span)).cast("int"))
+        F.least(F.lit(nbins), (F.lit(1) + F.floor((F.col("v") - F.col("lo")) * F.lit(nbins) / span)).cast("int"))
     )
-    binned = df.select(F.col(target).alias("series"), column).crossJoin(F.broadcast(rng)).select(
-        "series", bin_of.cast("int").alias("bin")
-    )
-    per_outcome = binned.groupBy("series", "bin").agg(F.count(F.lit(1)).alias("count"))
-    overall = per_outcome.groupBy("bin").agg(F.sum("count").alias("count")).select(F.lit("all").alias("series"), "bin", "count")
+    binned = per_value.crossJoin(F.broadcast(rng)).select("series", bin_of.cast("int").alias("bin"), "n")
+    per_outcome = binned.groupBy("series", "bin").agg(F.sum("n").alias("count"))
+    overall = binned.groupBy("bin").agg(F.sum("n").alias("count")).select(F.lit("all").alias("series"), "bin", "count")
     counts = overall.unionByName(per_outcome)
-    series = df.select(F.col(target).alias("series")).distinct().unionByName(
+    series = per_value.select("series").distinct().unionByName(
         df.sparkSession.range(1).select(F.lit("all").alias("series"))
     )
     grid = series.crossJoin(
@@ -210,14 +214,16 @@ def histogram(df: DataFrame, column: str = "Average_Hours_Worked_Per_Week", nbin
 
 
 def _box_groups(df: DataFrame, column: str, target: str) -> DataFrame:
-    """Each row under its two groupings: by outcome, and by department and outcome."""
-    base = df.select(F.col("Department"), F.col(target).alias("attrition"), F.col(column).cast("double").alias("v"),
-                     F.col("Employee_ID"))
-    by_outcome = base.select(F.lit("Attrition").alias("grouping"), F.lit(None).cast("string").alias("department"),
-                             "attrition", "v", "Employee_ID")
-    by_dept = base.select(F.lit("Department,Attrition").alias("grouping"), F.col("Department").alias("department"),
-                          "attrition", "v", "Employee_ID")
-    return by_outcome.unionByName(by_dept)
+    """Each row under its two groupings, by outcome and by department and outcome, from one scan.
+    The four projected columns are written to the checkpoint folder, because the quartile pass
+    and the fence pass both read them."""
+    both = F.array(
+        F.struct(F.lit("Attrition").alias("grouping"), F.lit(None).cast("string").alias("department")),
+        F.struct(F.lit("Department,Attrition").alias("grouping"), F.col("Department").alias("department")),
+    )
+    rows = df.select(F.col(target).alias("attrition"), F.col(column).cast("double").alias("v"), F.col("Employee_ID"),
+                     F.explode(both).alias("g"))
+    return cut_lineage(rows.select("g.grouping", "g.department", "attrition", "v", "Employee_ID"))
 
 
 def _with_fences(quartiles: DataFrame) -> DataFrame:
@@ -269,7 +275,7 @@ def approx_box_stats(df: DataFrame, column: str = "Monthly_Income", target: str
 
 def box_outliers(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition") -> DataFrame:
     """Rows beyond their outcome group's fences, with side 'low' or 'high'."""
-    rows = df.select("Employee_ID", F.col(target).alias("attrition"), F.col(column).cast("double").alias("value"))
+    rows = cut_lineage(df.select("Employee_ID", F.col(target).alias("attrition"), F.col(column).cast("double").alias("value")))
     q = rows.groupBy("attrition").agg(F.percentile(F.col("value"), [0.25, 0.75]).alias("_q")).select(
         "attrition", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
     )
