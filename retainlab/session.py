@@ -61,7 +61,13 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder, so a lost executor never forces a
-    replay of the work that produced it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
+
+    The result has no lineage to replay, so a lost executor re-reads these files instead of
+    recomputing the work that produced them. Unlike ``checkpoint()`` on an unpersisted frame,
+    the rows are computed once: the write is the only job.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
