@@ -116,7 +116,10 @@ def _encoded_sql(row: str = "v", term: str = "t") -> str:
 
 
 def _clamped(rows_sql: str) -> str:
-    return f"SELECT *, LEAST(Years_in_Current_Role, Years_at_Company) AS {CLAMPED} FROM ({rows_sql})"
+    return (
+        f"SELECT *, CASE WHEN Years_in_Current_Role IS NULL OR Years_at_Company IS NULL THEN NULL "
+        f"ELSE LEAST(Years_in_Current_Role, Years_at_Company) END AS {CLAMPED} FROM ({rows_sql})"
+    )
 
 
 _TERMS_SQL = "SELECT model_name, intercept, threshold, UNNEST(terms, recursive := true) FROM scorecards"
@@ -266,3 +269,33 @@ def score_profiles_stream(spark: SparkSession, data_dir: str, scorecard: str = D
     if query.exception():
         raise RuntimeError(f"profile scoring stream failed: {query.exception()}")
     return stream.output(spark, location)
+
+
+_SCALES_PRESENT = " + ".join(f"({c} IS NOT NULL)::INT" for c in (
+    "Job_Satisfaction", "Work_Life_Balance", "Work_Environment_Satisfaction", "Relationship_with_Manager", "Job_Involvement"))
+_SCALES_SUM = " + ".join(f"COALESCE({c}, 0)" for c in (
+    "Job_Satisfaction", "Work_Life_Balance", "Work_Environment_Satisfaction", "Relationship_with_Manager", "Job_Involvement"))
+# Every distinct profile with the engineered features; nulls propagate, the composite skips them.
+_ALL_PROFILES_FEATURED = f"""
+SELECT *, CAST(Years_in_Current_Role > Years_at_Company AS INTEGER) AS Role_Tenure_Anomaly,
+  CASE WHEN {_SCALES_PRESENT} = 0 THEN NULL ELSE ({_SCALES_SUM})::DOUBLE / ({_SCALES_PRESENT}) END AS Satisfaction_Composite,
+  CASE WHEN Years_Since_Last_Promotion + 1 = 0 THEN NULL ELSE Years_at_Company / (Years_Since_Last_Promotion + 1) END
+    AS Tenure_Promotion_Ratio,
+  Average_Hours_Worked_Per_Week - 40 AS Hours_Overload,
+  CASE WHEN Job_Level = 0 THEN NULL ELSE Monthly_Income / Job_Level END AS Income_to_Role_Ratio
+FROM (SELECT DISTINCT * FROM profiles)
+"""
+
+# Each distinct profile scored by the production scorecard with its ten largest contributions.
+SCORE_PROFILES_SQL = f"""
+WITH {_attributions_sql(DEFAULT_SCORECARD, _ALL_PROFILES_FEATURED, 'profile_id')},
+b AS (SELECT ANY_VALUE(intercept) + SUM(coefficient * COALESCE(mean_value, 0)) AS base_value
+      FROM (SELECT DISTINCT position, coefficient, intercept, mean_value FROM e)),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY rid ORDER BY abs(contribution) DESC, position) AS k FROM a),
+tf AS (SELECT rid, list({{'feature': feature, 'contribution': contribution,
+                          'direction': CASE WHEN contribution > 0 THEN '(+) increases risk' ELSE '(-) decreases risk' END}}
+                        ORDER BY k) FILTER (WHERE k <= 10) AS top FROM r GROUP BY rid)
+SELECT tier.id AS profile_id, tier.prob AS attrition_probability, tier.risk_label, b.base_value,
+       CASE WHEN tier.nulls > 0 THEN NULL ELSE tf.top END AS top_features
+FROM tier JOIN tf USING (rid), b
+"""

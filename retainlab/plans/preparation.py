@@ -266,3 +266,34 @@ SELECT 'balanced' AS scheme, label::INTEGER AS label, rows, (SELECT SUM(rows) FR
 UNION ALL
 SELECT 'scale_pos_weight', label::INTEGER, rows, CASE WHEN label = 1 THEN 4.0 ELSE 1.0 END FROM c
 """
+
+
+def _feature_index_sql() -> str:
+    from ..spec import BINARY_LEVELS, ORDINAL_COLUMNS
+
+    fixed = []
+    for i, (c, lv) in enumerate(BINARY_LEVELS.items()):
+        fixed.append(f"SELECT '{c}' AS feature, '{c}' AS source, 'binary' AS kind, ['{lv[0]}', '{lv[1]}'] AS levels, "
+                     f"NULL::DOUBLE AS center, NULL::DOUBLE AS scale, {4000 + i} AS ord")
+    for i, c in enumerate(ORDINAL_COLUMNS):
+        fixed.append(f"SELECT '{c}', '{c}', 'ordinal', NULL::VARCHAR[], NULL::DOUBLE, NULL::DOUBLE, {5000 + i}")
+    for i, c in enumerate(E.SCALED_COLUMNS):
+        fixed.append(
+            f"SELECT '{c}', '{c}', 'scaled', NULL::VARCHAR[], AVG({c}::DOUBLE), "
+            f"CASE WHEN stddev_pop({c}::DOUBLE) = 0 OR stddev_pop({c}::DOUBLE) IS NULL THEN 1.0 "
+            f"ELSE stddev_pop({c}::DOUBLE) END, {6000 + i} FROM f")
+    return f"""
+WITH v AS ({VALID_EMPLOYEES_SQL}),
+f AS (SELECT *, LEAST(Years_in_Current_Role, Years_at_Company) AS {CLAMPED} FROM ({FEATURED_EMPLOYEES_SQL})),
+d AS (SELECT DISTINCT 'Department' AS source, 1 AS so, Department AS level FROM v UNION
+      SELECT DISTINCT 'Job_Role', 2, Job_Role FROM v UNION SELECT DISTINCT 'Marital_Status', 3, Marital_Status FROM v),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY source ORDER BY level) AS k FROM d),
+t AS (SELECT source || '_' || level AS feature, source, 'onehot' AS kind, [level] AS levels, NULL::DOUBLE AS center,
+             NULL::DOUBLE AS scale, so * 1000 + k AS ord FROM r WHERE k > 1
+      UNION ALL {' UNION ALL '.join(fixed)})
+SELECT (ROW_NUMBER() OVER (ORDER BY ord) - 1)::INTEGER AS position, feature, source, kind, levels, center, scale FROM t
+"""
+
+
+# The fitted encoder (clamp variant): one-hot levels, binary lists, ordinals and scaling statistics.
+FEATURE_INDEX_SQL = _feature_index_sql()

@@ -13,6 +13,7 @@ CASES = [
     (x.risk_tier, x.RISK_TIER_SQL),
     (x.explain_batch, x.EXPLAIN_BATCH_SQL),
     (x.representative_rows, x.REPRESENTATIVE_ROWS_SQL),
+    (x.score_profiles, x.SCORE_PROFILES_SQL),
 ]
 
 

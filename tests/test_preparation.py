@@ -25,6 +25,7 @@ CASES = [
     (p.binary_encode, p.BINARY_ENCODE_SQL),
     (p.standard_scale, p.STANDARD_SCALE_SQL),
     (p.class_weights, p.CLASS_WEIGHTS_SQL),
+    (p.feature_index, p.FEATURE_INDEX_SQL),
 ]
 
 
