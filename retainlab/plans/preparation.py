@@ -297,3 +297,17 @@ SELECT (ROW_NUMBER() OVER (ORDER BY ord) - 1)::INTEGER AS position, feature, sou
 
 # The fitted encoder (clamp variant): one-hot levels, binary lists, ordinals and scaling statistics.
 FEATURE_INDEX_SQL = _feature_index_sql()
+
+
+def _preprocess_sql() -> str:
+    from .explanation import _encoded_sql
+
+    return f"""
+WITH t AS ({FEATURE_INDEX_SQL}),
+v AS (SELECT *, LEAST(Years_in_Current_Role, Years_at_Company) AS {CLAMPED} FROM ({FEATURED_EMPLOYEES_SQL}))
+SELECT v.Employee_ID, t.position, t.feature, {_encoded_sql('v', 't')} AS value FROM v, t
+"""
+
+
+# Every valid row encoded by the fitted encoder, one row per row and feature.
+PREPROCESS_SQL = _preprocess_sql()

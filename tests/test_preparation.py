@@ -26,6 +26,7 @@ CASES = [
     (p.standard_scale, p.STANDARD_SCALE_SQL),
     (p.class_weights, p.CLASS_WEIGHTS_SQL),
     (p.feature_index, p.FEATURE_INDEX_SQL),
+    (p.preprocess, p.PREPROCESS_SQL),
 ]
 
 
