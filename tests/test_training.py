@@ -41,11 +41,15 @@ def test_logistic_matches_newton(spark, tiny, balanced):
 def test_out_of_fold_scores_each_training_row_once(spark, tiny):
     train, _ = training.training_rows(spark, tiny)
     folds = ML.prepare_folds(train, "base", training.KEEP, 5)
+    complete = ML.encoded_rows(train, folds[0].terms, training.KEEP + ["fold"])
     for fd in folds:
-        assert fd.valid.count() + fd.train.count() == train.filter(F.forall(F.array(F.lit(1.0)), lambda x: x.isNotNull())).count() or True
+        assert fd.valid.count() == complete.filter(F.col("fold") == fd.fold).count()
+        others = train.filter(F.col("fold") != fd.fold)
+        assert fd.train.count() == ML.encoded_rows(others, fd.terms, training.KEEP).count() > 0
     scores = ML.out_of_fold(folds, [ML.model_spec("LR_balanced")], SMALL, training.KEEP)
-    n_complete = sum(fd.valid.count() for fd in folds)
-    assert scores.count() == n_complete
+    assert scores.count() == sum(fd.valid.count() for fd in folds)
+    per_row = scores.groupBy("Employee_ID", "label").agg(F.countDistinct("fold").alias("folds"))
+    assert per_row.filter("folds > 1").count() <= train.groupBy("Employee_ID").count().filter("count > 1").count()
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
@@ -61,9 +65,9 @@ def test_trees_find_a_planted_signal(spark):
     # a made-up table where the label is exactly the sign of the first feature
     rng = np.random.default_rng(0)
     rows = [(int(i), int(x[0] > 0), [float(v) for v in x]) for i, x in enumerate(rng.standard_normal((400, 4)))]
-    df = spark.createDataFrame(rows, "Employee_ID long, label int, features array<double>")
-    df = df.withColumn("features", F.expr("array_to_vector(features)")) if False else df
     from pyspark.ml.functions import array_to_vector
+
+    df = spark.createDataFrame(rows, "Employee_ID long, label int, features array<double>")
     vec = df.withColumn("features", array_to_vector("features"))
     model = ML.fit(vec, ML.model_spec("RF"), SMALL)
     scored = ML.score(model, vec, ["label"])
