@@ -164,13 +164,31 @@ COMPARISON_COLUMNS = ["model", "treatment", "imbalance_strategy"] + [f"{s}_{m}"
 def grid_scores(spark: SparkSession, data_dir: str, treatments=feat.TREATMENTS, models=ML.CATALOGUE, k: int = 5,
                 settings: ML.ModelSettings = GRID_SETTINGS, split: DataFrame | None = None) -> DataFrame:
     """Out-of-fold scores of every model under every treatment, written once to the checkpoint
-    folder: (model, treatment, Employee_ID, fold, label, score)."""
-    parts = []
+    folder: (model, treatment, Employee_ID, fold, label, score).
+
+    The folds of all treatments are prepared concurrently, then every (treatment, fold, model) fit
+    runs in one pool of concurrent Spark jobs, so the cluster is never left waiting on the slowest
+    model of one treatment."""
+    from concurrent.futures import ThreadPoolExecutor
+
     split = split if split is not None else split_rows(spark, data_dir)
-    for t in treatments:
+
+    def prepare(t):
         train, _ = training_rows(spark, data_dir, t, k, split=split)
-        folds = ML.prepare_folds(train, _variant(t), KEEP, k)
-        parts.append(ML.out_of_fold(folds, list(models), settings, KEEP).withColumn("treatment", F.lit(t)))
+        return [(t, fd) for fd in ML.prepare_folds(train, _variant(t), KEEP, k)]
+
+    with ThreadPoolExecutor(max_workers=len(treatments)) as pool:
+        prepared = [item for part in pool.map(prepare, treatments) for item in part]
+
+    def run(job):
+        t, fd, spec = job
+        model = ML.fit(fd.train, spec, settings)
+        return ML.score(model, fd.valid, KEEP).select(
+            F.lit(spec.name).alias("model"), F.lit(t).alias("treatment"), *KEEP, F.lit(fd.fold).alias("fold"), "score")
+
+    jobs = [(t, fd, spec) for t, fd in prepared for spec in models]
+    with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
+        parts = list(pool.map(run, jobs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
