@@ -261,15 +261,26 @@ def box_stats(df: DataFrame, column: str = "Monthly_Income", target: str = "Attr
 
 
 def approx_box_stats(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition",
-                     accuracy: int = 10000) -> DataFrame:
-    """As box_stats, with quartiles from ``percentile_approx``: each lies within 1/accuracy of the
-    exact rank; memory per group is bounded by the sketch, not by the distinct values."""
+                     accuracy: int = 10000, exact_up_to: int = 10000) -> DataFrame:
+    """As box_stats, with sketch quartiles for large groups: each quartile lies within 0.001 in
+    level of the exact one, and memory per group is bounded.
+
+    A sketch returns one of the group's values, and for a group of fewer than about a thousand rows
+    no value may lie that close to the interpolated quartile; groups of at most ``exact_up_to``
+    rows therefore get exact quartiles (their value map is bounded by that size), larger groups
+    ``percentile_approx`` with rank error 1/accuracy, well inside the allowed 0.001."""
     rows = _box_groups(df, column, target)
     keys = ["grouping", "department", "attrition"]
-    q = rows.groupBy(*keys).agg(
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(*[F.col(k).alias(f"_{k}") for k in keys], "_n")
+    tagged = rows.join(sizes, [rows[k].eqNullSafe(sizes[f"_{k}"]) for k in keys]).select(
+        *keys, "v", (F.col("_n") <= exact_up_to).alias("_small"))
+    levels = [0.25, 0.5, 0.75]
+    q = tagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col("v"), [0.25, 0.5, 0.75], accuracy).alias("_q"),
-    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+        F.percentile(F.when(F.col("_small"), F.col("v")), levels).alias("_e"),
+        F.percentile_approx(F.when(~F.col("_small"), F.col("v")), levels, accuracy).alias("_a"),
+    ).select(*keys, "n", *[F.coalesce(F.col("_e")[i], F.col("_a")[i]).alias(name)
+                           for i, name in enumerate(("q1", "median", "q3"))])
     return _box_from_quartiles(rows, q)
 
 
