@@ -65,9 +65,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     The result has no lineage to replay, so a lost executor re-reads these files instead of
     recomputing the work that produced them. Unlike ``checkpoint()`` on an unpersisted frame,
-    the rows are computed once: the write is the only job.
+    the rows are computed once: the write is the only job. The table is deleted when the Spark
+    driver that made it ends.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
