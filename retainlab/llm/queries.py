@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import lines, mixing, packing, toxicity
+from retainlab.llm import lines, mixing, near_duplicates, packing, toxicity
 from retainlab.session import cut_lineage
 
 
@@ -52,3 +52,8 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     """Every document without the lines whose template recurs across unrelated documents."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return lines.drop_recurring_lines(docs).select("doc_id", "lines_dropped", "text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
