@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlab.llm.graph import components, in_blocks, pairs_within, whole_groups
+from retainlab.llm.words import MIX, in_portions, mixed, word_hashes
 from retainlab.session import cut_lineage
 
 SHINGLE = 5
@@ -32,37 +33,28 @@ REGISTERS = 131
 BANDS, BAND = 32, 4
 #: Ratio of neighbouring register values.
 BASE = 1.001
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """A 64-bit finaliser: every input bit reaches every output bit."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+    """Sorted hashes of the distinct shingles of each text.
 
-
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: str | None, known: WordHashes) -> np.ndarray:
-    """Sorted hashes of a text's distinct shingles; a shorter text is one shingle, an empty one none."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if len(known) > 500_000:
-        known.clear()
-    w = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    size = min(SHINGLE, len(w))
-    if not size:
-        return w
-    total = np.full(len(w) - size + 1, size, np.uint64)
-    for k in range(size):
-        total = mixed(total * MIX + w[k : len(w) - size + 1 + k])
-    return np.unique(total)
+    A text of fewer than five words is one shingle, one without words has none.
+    """
+    words, text = word_hashes(texts)
+    n = np.bincount(text, minlength=len(texts))
+    size = np.minimum(n, SHINGLE)
+    first = np.cumsum(n) - n
+    at = np.arange(len(words))
+    at = at[at - first[text] <= (n - size)[text]]
+    total = size[text[at]].astype(np.uint64)
+    for k in range(SHINGLE):
+        use = size[text[at]] > k
+        total[use] = mixed(total[use] * np.uint64(MIX) + words[at[use] + k])
+    sets = []
+    for own in np.split(total, np.cumsum(n - size + (n > 0))[:-1]):
+        own = np.sort(own)
+        sets.append(own[np.r_[True, own[1:] != own[:-1]]] if len(own) else own)
+    return sets
 
 
 def registers(hashes: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
@@ -73,7 +65,7 @@ def registers(hashes: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
     first = (hashes >> np.uint64(20)) % np.uint64(REGISTERS)
     for k in range(REGISTERS):
         own = active
-        draw = mixed(hashes[own] + np.uint64((k + 1) * int(MIX) % 2**64)) >> np.uint64(11)
+        draw = mixed(hashes[own] + np.uint64((k + 1) * MIX % 2**64)) >> np.uint64(11)
         value = (k + draw.astype(float) * 2.0**-53) / REGISTERS
         at = ((first[own] + np.uint64(k) * step[own]) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(flat, doc[own] * REGISTERS + at, value)
@@ -103,27 +95,16 @@ def sketches(docs: DataFrame) -> DataFrame:
     """``id``, ``n`` (set size), ``set_a`` and ``set_b`` (128 bits naming the set) and ``registers``."""
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-
-        def done(ids: list, sets: list[np.ndarray]) -> pd.DataFrame:
-            n = np.array([len(s) for s in sets])
-            doc = np.repeat(np.arange(len(sets)), n)
-            rows = registers(np.concatenate(sets), doc, len(sets))
-            names = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            a, b = np.frombuffer(b"".join(names), "<i8").reshape(-1, 2).T
-            return pd.DataFrame({"id": ids, "n": n, "set_a": a, "set_b": b, "registers": [r.tobytes() for r in rows]})
-
         for f in frames:
-            ids, sets, held = [], [], 0
-            for i, text in zip(f.id, f.text, strict=True):
-                ids.append(i)
-                sets.append(shingles(text, known))
-                held += len(sets[-1])
-                if held > 500_000:
-                    yield done(ids, sets)
-                    ids, sets, held = [], [], 0
-            if ids:
-                yield done(ids, sets)
+            for part in in_portions(f.text):
+                sets = shingle_sets(list(f.text[part]))
+                n = np.array([len(s) for s in sets])
+                rows = registers(np.concatenate(sets), np.repeat(np.arange(len(sets)), n), len(sets))
+                names = b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets)
+                a, b = np.frombuffer(names, "<i8").reshape(-1, 2).T
+                yield pd.DataFrame(
+                    {"id": f.id[part], "n": n, "set_a": a, "set_b": b, "registers": [r.tobytes() for r in rows]}
+                )
 
     return docs.mapInPandas(sketch, "id long, n long, set_a long, set_b long, registers binary")
 
@@ -135,7 +116,19 @@ def band_keys(rows: DataFrame) -> DataFrame:
     return rows.select("id", F.explode(keys).alias("key"))
 
 
-def verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def full_sets(docs: DataFrame) -> DataFrame:
+    """``id`` and ``members``, the sorted shingle hashes of a text as bytes."""
+
+    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for part in in_portions(f.text):
+                members = [s.tobytes() for s in shingle_sets(list(f.text[part]))]
+                yield pd.DataFrame({"id": f.id[part], "members": members})
+
+    return docs.mapInPandas(sets, "id long, members binary")
+
+
+def verified(pairs: DataFrame, rows: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The (``a``, ``b``) rows whose full sets are similar enough."""
 
     def likely(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,12 +146,6 @@ def verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, percent: int) -
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield f.loc[keep, ["a", "b"]]
 
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for f in frames:
-            for i, text in zip(f.id, f.text, strict=True):
-                yield pd.DataFrame({"id": [i], "members": [shingles(text, known).tobytes()]})
-
     def side(c: str) -> DataFrame:
         return rows.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("registers").alias(f"regs_{c}"))
 
@@ -167,12 +154,10 @@ def verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, percent: int) -
 
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     pairs = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInPandas(likely, "a long, b long"))
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    full = cut_lineage(docs.join(cut_lineage(named), "id", "left_semi").mapInPandas(sets, "id long, members binary"))
     return cut_lineage(pairs.join(members("a"), "a").join(members("b"), "b").mapInPandas(exact, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, rounds: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, rounds: int = 2) -> DataFrame:
     """Per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when 100 times the shingles they share are at least ``percent`` times those
@@ -192,6 +177,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
     labels = cut_lineage(found)
+    full = cut_lineage(full_sets(texts.join(labels.select(F.col("node").alias("id")), "id", "left_semi")).dropDuplicates(["id"]))
     edges = spark.createDataFrame([], "a long, b long")
 
     def merged(edges: DataFrame) -> DataFrame:
@@ -202,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def labelled() -> DataFrame:
         """Members of the buckets that still hold several components."""
-        own = cut_lineage(members.join(labels.withColumnRenamed("node", "id"), "id"))
+        own = members.join(labels.withColumnRenamed("node", "id"), "id")
         open_keys = own.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
         return own.join(cut_lineage(open_keys.select("key")), "key", "left_semi")
 
@@ -216,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ends = cut_lineage(per_component.groupBy("key").agg(F.max(size).alias("most"), F.min(size).alias("fewest")))
         other = F.when(F.col("component") != F.col("most.component"), F.col("most.id")).otherwise(F.col("fewest.id"))
         pairs = rows.join(ends, "key").select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
-        edges = edges.union(verified(pairs, nodes, texts, percent))
+        edges = edges.union(verified(pairs, nodes, full, percent))
         labels = merged(edges)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = cut_lineage(labelled().join(nodes, "id"))
     if not rows.isEmpty():
         pairs = in_blocks(rows, "key", "id").mapInPandas(search, "a long, b long").distinct()
-        labels = merged(edges.union(verified(pairs, nodes, texts, percent)))
+        labels = merged(edges.union(verified(pairs, nodes, full, percent)))
     linked = cut_lineage(
         classes.join(labels, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     )
