@@ -95,3 +95,21 @@ def pairs_within(group: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndar
         once = ~mixed[of[at]] | (block[at] != block[at + step])
         yield at[once], at[once] + step
         step += 1
+
+
+class Forest:
+    """Which of n rows hang together, from pairs that arrive in vectors."""
+
+    def __init__(self, n: int):
+        self.root = np.arange(n)
+
+    def tie(self, i: np.ndarray, j: np.ndarray) -> None:
+        while True:
+            a, b = self.root[i], self.root[j]
+            apart = a != b
+            if not apart.any():
+                return
+            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+            np.minimum.at(self.root, np.maximum(a, b), np.minimum(a, b))
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]

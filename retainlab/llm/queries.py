@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import lines, mixing, near_duplicates, packing, toxicity
+from retainlab.llm import lines, mixing, near_duplicates, packing, similar_vectors, toxicity, vector_search
 from retainlab.session import cut_lineage
 
 
@@ -57,3 +57,14 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return similar_vectors.similar_vectors(read(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth embedding."""
+    rows = read(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(rows, rows.where("vec_id % 100 = 0"))
