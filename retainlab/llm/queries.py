@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import lines, mixing, near_duplicates, packing, similar_vectors, toxicity, vector_search
+from retainlab.llm import (
+    chats,
+    lines,
+    mixing,
+    near_duplicates,
+    packing,
+    similar_vectors,
+    toxicity,
+    vector_search,
+    web_text,
+)
 from retainlab.session import cut_lineage
 
 
@@ -68,3 +78,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth embedding."""
     rows = read(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(rows, rows.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = web_text.main_texts(read(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged conversations without earlier snapshots of themselves, rendered for training."""
+    return chats.maximal_conversations(read(spark, data_dir, "conversations"))
