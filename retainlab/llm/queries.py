@@ -13,6 +13,7 @@ from retainlab.llm import (
     mixing,
     near_duplicates,
     packing,
+    repeats,
     similar_vectors,
     toxicity,
     vector_search,
@@ -89,3 +90,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged conversations without earlier snapshots of themselves, rendered for training."""
     return chats.maximal_conversations(read(spark, data_dir, "conversations"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred before."""
+    left = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
