@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,11 @@ def word_set(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
+def numbered(words: set[str]) -> np.ndarray:
+    """32-bit numbers of words, ascending; the sample travels and is counted in this form."""
+    return np.unique(np.array([crc32(w.encode("utf-8", "surrogatepass")) for w in words], "<u4"))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """Log-odds of toxicity: ``bias`` plus the weights of the distinct words a text holds."""
@@ -55,27 +61,26 @@ def evidence(a: np.ndarray, n: int, b: np.ndarray, m: int) -> np.ndarray:
 
 
 def fit(
-    texts: list[set[str]],
+    texts: list[np.ndarray],
     toxic: np.ndarray,
     prior: float,
     least_evidence: float = 12.0,
     shrinkage: float = 0.035,
     steps: int = 1000,
     rate: float = 0.05,
-) -> Classifier:
-    """Non-negative positive-unlabelled training of a linear classifier by Adam steps.
+) -> tuple[dict[int, float], float]:
+    """Weights of word numbers and the bias, by non-negative positive-unlabelled training in Adam steps.
 
-    Its words are those seen in at least two toxic texts with ``least_evidence`` for being more
+    ``texts`` holds the distinct word numbers of each text. The words used are those seen in at least two toxic texts with ``least_evidence`` for being more
     frequent there. ``shrinkage`` over the number of toxic texts is the penalty on squared weights.
     Without toxic or without unlabelled texts every text scores the prior.
     """
     n, n_toxic = len(texts), int(toxic.sum())
     start = float(np.clip(prior, 1e-4, 1 - 1e-4))
     if n_toxic in (0, n):
-        return Classifier({}, float(np.log(start / (1 - start))))
-    words, at = np.unique([w for t in texts for w in t] or [""], return_inverse=True)
+        return {}, float(np.log(start / (1 - start)))
+    words, at = np.unique(np.concatenate(texts), return_inverse=True)
     row = np.repeat(np.arange(n), [len(t) for t in texts])
-    at = at[: len(row)]
     in_toxic = np.bincount(at[toxic[row]], minlength=len(words)).astype(float)
     in_rest = np.bincount(at[~toxic[row]], minlength=len(words)).astype(float)
     kept = (in_toxic > 1) & (evidence(in_toxic, n_toxic, in_rest, n - n_toxic) >= least_evidence)
@@ -96,7 +101,7 @@ def fit(
         grad = np.append(np.bincount(at, slope[row], size) + shrinkage / n_toxic * w[:-1], slope.sum())
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad**2
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Classifier(dict(zip(words[kept].tolist(), w[:-1].tolist(), strict=True)), float(w[-1]))
+    return dict(zip(words[kept].tolist(), w[:-1].tolist(), strict=True)), float(w[-1])
 
 
 def train(
@@ -130,13 +135,17 @@ def train(
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            yield pd.DataFrame(
-                {"id": f.id.astype(str), "toxic": f.toxic == 1, "words": [" ".join(sorted(word_set(t))) for t in f.text]}
-            )
-
-    sample = rows.mapInPandas(split, "id string, toxic boolean, words string").toPandas()
-    sample = sample.sort_values(["id", "words"])
-    return fit([set(w.split()) for w in sample.words], sample.toxic.to_numpy(bool), prior)
+            sets, toxic = [word_set(t) for t in f.text], f.toxic == 1
+            spelled = [" ".join(sorted(w)) if t else "" for w, t in zip(sets, toxic, strict=True)]
+            numbers = [numbered(w).tobytes() for w in sets]
+            yield pd.DataFrame({"id": f.id.astype(str), "toxic": toxic, "numbers": numbers, "words": spelled})
+
+    sample = rows.mapInPandas(split, "id string, toxic boolean, numbers binary, words string").toPandas()
+    sample = sample.sort_values(["id", "numbers"])
+    weights, bias = fit([np.frombuffer(n, "<u4") for n in sample.numbers], sample.toxic.to_numpy(bool), prior)
+    spelled = {w for words in sample.words for w in words.split()}
+    named = ((w, weights.get(crc32(w.encode("utf-8", "surrogatepass")))) for w in sorted(spelled))
+    return Classifier({w: x for w, x in named if x is not None}, bias)
 
 
 def score_documents(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
