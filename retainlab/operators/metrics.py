@@ -215,9 +215,9 @@ def optimal_threshold(scores: DataFrame, groups: list[str], optimise_for: str =
         raise ValueError("optimise_for must be 'f1', 'precision' or 'recall'")
     c = curve(scores, groups)
     tp, fp, P, N = F.col("tp"), F.col("fp"), F.col("P"), F.col("N")
-    p = _safe_ratio(tp, tp + fp)
-    r = _safe_ratio(tp, P)
-    c = c.withColumns({"precision": p, "recall": r}).withColumn("f1", _f1(F.col("precision"), F.col("recall")))
+    # F1 from the counts by one division, so that equal values compare as equal.
+    f1 = _safe_ratio(2 * tp, tp + fp + P)
+    c = c.withColumns({"precision": _safe_ratio(tp, tp + fp), "recall": _safe_ratio(tp, P), "f1": f1})
     feasible = F.lit(True)
     if min_recall is not None:
         feasible = feasible & (F.col("recall") >= F.lit(float(min_recall)))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .ranking import numbered
 
 from ..spec import (
     OUTCOME_COUNT_COLUMNS,
@@ -69,8 +70,8 @@ def rate_by_group(df: DataFrame, column: str = "Department", target: str = "Attr
         F.count(F.lit(1)).alias("count"), F.count_if(is_positive(target, positive)).alias("attrition_count")
     )
     g = g.withColumn("attrition_rate", rate_columns("count", "attrition_count"))
-    w = Window.orderBy(F.desc("attrition_rate"), F.asc("value"))
-    return g.select("value", "count", "attrition_count", "attrition_rate", F.row_number().over(w).alias("rank"))
+    ranked = numbered(g, F.desc("attrition_rate"), F.asc("value"))
+    return ranked.select("value", "count", "attrition_count", "attrition_rate", "rank")
 
 
 def rate_by_all_groups(df: DataFrame, columns: tuple[str, ...] = RATE_GROUP_COLUMNS, target: str = "Attrition",
@@ -226,6 +227,36 @@ def _box_groups(df: DataFrame, column: str, target: str) -> DataFrame:
     return cut_lineage(rows.select("g.grouping", "g.department", "attrition", "v", "Employee_ID"))
 
 
+def _quartiles(rows: DataFrame, keys: list[str], slices: int = 1024) -> DataFrame:
+    """``n``, ``q1``, ``median`` and ``q3`` of ``v`` per group, interpolated at (n - 1) q.
+
+    Rows are counted per value, and running totals are taken inside slices of each group's range
+    of values, so no task holds a whole group."""
+    counts = cut_lineage(rows.filter(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
+    own = [F.coalesce(F.col(k), F.lit("")) for k in keys] + [F.col(k).isNull() for k in keys]
+    tagged = counts.withColumn("_g", F.xxhash64(*own))
+    spans = tagged.groupBy("_g").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"), F.sum("c").alias("n"))
+    place = F.floor(F.coalesce(F.try_divide(F.col("v") - F.col("_lo"), F.col("_hi") - F.col("_lo")), F.lit(0.0)) * slices)
+    sliced = cut_lineage(tagged.join(spans, "_g").withColumn("_s", place))
+    before = sliced.groupBy("_g", "_s").agg(F.sum("c").alias("_c"))
+    before = before.withColumn("_before", F.sum("_c").over(Window.partitionBy("_g").orderBy("_s")) - F.col("_c"))
+    upto = F.col("_before") + F.sum("c").over(Window.partitionBy("_g", "_s").orderBy("v"))
+    ranked = sliced.join(before.drop("_c"), ["_g", "_s"]).withColumn("_upto", upto)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("c") <= rank), F.col("v")))
+
+    picks, names = [], {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    for name, q in names.items():
+        position = (F.col("n") - 1) * F.lit(q)
+        picks += [at(F.floor(position)).alias(f"_{name}0"), at(F.ceil(position)).alias(f"_{name}1")]
+    found = ranked.groupBy(*keys, "n").agg(*picks)
+    shares = {name: (F.col("n") - 1) * F.lit(q) - F.floor((F.col("n") - 1) * F.lit(q)) for name, q in names.items()}
+    return found.select(
+        *keys, "n", *[(F.col(f"_{k}0") + (F.col(f"_{k}1") - F.col(f"_{k}0")) * share).alias(k) for k, share in shares.items()]
+    )
+
+
 def _with_fences(quartiles: DataFrame) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     return quartiles.withColumns(
@@ -253,35 +284,14 @@ def box_stats(df: DataFrame, column: str = "Monthly_Income", target: str = "Attr
     """Exact quartiles (linear interpolation), 1.5 IQR fences, whiskers and outlier counts, per
     outcome and per department and outcome."""
     rows = _box_groups(df, column, target)
-    keys = ["grouping", "department", "attrition"]
-    q = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(F.col("v"), [0.25, 0.5, 0.75]).alias("_q")
-    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    return _box_from_quartiles(rows, q)
+    return _box_from_quartiles(rows, _quartiles(rows, ["grouping", "department", "attrition"]))
 
 
 def approx_box_stats(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition",
-                     accuracy: int = 10000, exact_up_to: int = 10000) -> DataFrame:
-    """As box_stats, with sketch quartiles for large groups: each quartile lies within 0.001 in
-    level of the exact one, and memory per group is bounded.
-
-    A sketch returns one of the group's values, and for a group of fewer than about a thousand rows
-    no value may lie that close to the interpolated quartile; groups of at most ``exact_up_to``
-    rows therefore get exact quartiles (their value map is bounded by that size), larger groups
-    ``percentile_approx`` with rank error 1/accuracy, well inside the allowed 0.001."""
-    rows = _box_groups(df, column, target)
-    keys = ["grouping", "department", "attrition"]
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(*[F.col(k).alias(f"_{k}") for k in keys], "_n")
-    tagged = rows.join(sizes, [rows[k].eqNullSafe(sizes[f"_{k}"]) for k in keys]).select(
-        *keys, "v", (F.col("_n") <= exact_up_to).alias("_small"))
-    levels = [0.25, 0.5, 0.75]
-    q = tagged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.when(F.col("_small"), F.col("v")), levels).alias("_e"),
-        F.percentile_approx(F.when(~F.col("_small"), F.col("v")), levels, accuracy).alias("_a"),
-    ).select(*keys, "n", *[F.coalesce(F.col("_e")[i], F.col("_a")[i]).alias(name)
-                           for i, name in enumerate(("q1", "median", "q3"))])
-    return _box_from_quartiles(rows, q)
+                     decimals: int = 9) -> DataFrame:
+    """As box_stats over values rounded to ``decimals`` places, which bounds the distinct values that
+    are counted; groups of every size take the same path."""
+    return box_stats(df.withColumn(column, F.round(F.col(column).cast("double"), decimals)), column, target)
 
 
 def box_outliers(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition") -> DataFrame:

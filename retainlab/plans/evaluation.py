@@ -188,7 +188,7 @@ def _optimal_sql(groups: str, scores: str) -> str:
 WITH {_curve_sql(groups, scores)},
 m AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS prec,
              CASE WHEN P = 0 THEN 0.0 ELSE tp / P END AS rec FROM r),
-f AS (SELECT *, CASE WHEN prec + rec = 0 THEN 0.0 ELSE 2.0 * prec * rec / (prec + rec) END AS f1 FROM m),
+f AS (SELECT *, CASE WHEN tp + fp + P = 0 THEN 0.0 ELSE 2.0 * tp / (tp + fp + P) END AS f1 FROM m),
 b AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY {groups} ORDER BY f1 DESC, score ASC) AS k FROM f)
 SELECT {', '.join('b.' + g.strip() for g in groups.split(','))}, b.score AS optimal_threshold, b.prec AS precision, b.rec AS recall, b.f1,
        auc.ap AS pr_auc, auc.roc_auc, (b.tp + b.fp) / (b.P + b.N) AS predicted_positive_rate,

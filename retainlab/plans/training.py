@@ -100,8 +100,8 @@ def fitted_model_score(spark: SparkSession, data_dir: str, model: str = "LR_bala
     if treatment == "clamp_and_flag":
         test = feat.add_clamp(test)
     parts = [
-        ML.score(fitted, ML.encoded_rows(train.drop("fold"), terms, KEEP), KEEP).withColumn("split", F.lit("train")),
-        ML.score(fitted, ML.encoded_rows(test, terms, KEEP), KEEP).withColumn("split", F.lit("test")),
+        ML.score(fitted, ML.encoded_rows(train.drop("fold"), terms, KEEP, every=True), KEEP).withColumn("split", F.lit("train")),
+        ML.score(fitted, ML.encoded_rows(test, terms, KEEP, every=True), KEEP).withColumn("split", F.lit("test")),
     ]
     both = parts[0].unionByName(parts[1])
     return both.select("Employee_ID", "split", F.col("label").cast("int").alias("label"),
@@ -119,7 +119,7 @@ def oof_scores(spark: SparkSession, data_dir: str, model: str = "LR_balanced", t
 
 
 def _per_fold_and_summary(scores: DataFrame, groups: list[str]) -> tuple[DataFrame, DataFrame]:
-    per_fold = S.fold_metrics(scores, groups + ["fold"])
+    per_fold = S.fold_metrics(scores.filter(F.col("score").isNotNull()), groups + ["fold"])
     aggs = [F.count(F.lit(1)).cast("int").alias("n_folds")]
     for m in S.METRICS:
         aggs += [F.avg(m).alias(f"mean_{m}"), F.stddev_samp(m).alias(f"std_{m}")]

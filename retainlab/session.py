@@ -14,22 +14,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def builder(app_name: str = "retainlab", master: str | None = None, shuffle_partitions: int = 8):
+def builder(app_name: str = "retainlab", master: str | None = None, shuffle_partitions: int | None = None):
     """A session builder with the settings the library's plans are written for.
 
     AQE re-plans joins at runtime: a side is broadcast only when its measured size is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, otherwise the join shuffles.
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, otherwise the join shuffles. The number of
+    shuffle partitions is the cluster's unless given.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        b.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
 

@@ -1,9 +1,9 @@
 """Scoring what-if profiles continuously as they arrive.
 
 The profiles folder (or file) is read as a file stream in arrival order. Redelivered copies of a
-profile are dropped with ``dropDuplicatesWithinWatermark`` on profile_id: copies carry the same
-arrival time, and the dedupe state is kept in the checkpoint and evicted once the watermark on
-arrival time has passed, so state stays bounded while arrivals flow in order. The file sink commits
+profile are dropped by profile_id. Files may be delivered in any order and arbitrarily late, so no
+watermark is set, which would discard late profiles; the state holds every id seen and lives in the
+checkpoint, in RocksDB where ``session.builder`` made the session. The file sink commits
 each micro-batch exactly once through its metadata log, and the checkpoint records which input
 files were consumed, so a stopped and restarted query neither loses nor repeats a profile.
 """
@@ -20,8 +20,6 @@ from ..operators.scorecard import Baseline, Scorecard
 from ..session import shared_root
 from ..sources.tables import PROFILE_SCHEMA
 
-DEDUPE_DELAY = "21 days"
-
 
 def stream_location(spark: SparkSession, source: str, model_name: str, out_dir: str | None = None) -> str:
     """A stable folder per (source, model): a restart must find the same checkpoint and output."""
@@ -33,7 +31,8 @@ def stream_location(spark: SparkSession, source: str, model_name: str, out_dir:
 def start(spark: SparkSession, source: str, card: Scorecard, base: Baseline, location: str,
           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Starts the scoring stream from ``source`` into ``location``/output."""
-    reader = spark.readStream.schema(PROFILE_SCHEMA)
+    # Files are not skipped for their age: a late delivery keeps its old timestamp.
+    reader = spark.readStream.schema(PROFILE_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = source.rstrip("/")
@@ -44,7 +43,7 @@ def start(spark: SparkSession, source: str, card: Scorecard, base: Baseline, loc
         reader = reader.option("basePath", path.rsplit("/", 1)[0])
         path = path[:-1] + "[" + path[-1] + "]"
     profiles = reader.parquet(path)
-    unique = profiles.withWatermark("received_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["profile_id"])
+    unique = profiles.dropDuplicates(["profile_id"])
     scored = X.score_profile_rows(unique, card, base, keep=("submitted_at", "received_at"))
     writer = (
         scored.writeStream.format("parquet").outputMode("append")

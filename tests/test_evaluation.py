@@ -64,6 +64,12 @@ def test_f1_tie_goes_to_lowest_threshold(spark):
     assert M.optimal_threshold(s, M.GROUPS).first().optimal_threshold == pytest.approx(0.3)
 
 
+def test_equal_f1_from_different_counts_is_a_tie(spark):
+    # 2 of 3 positives in 3 and 3 of 3 in 6 rows both have F1 = 2/3; made-up scores.
+    s = _scores(spark, [1, 0, 1, 0, 0, 1], [.9, .8, .7, .6, .5, .4])
+    assert M.optimal_threshold(s, M.GROUPS).first().optimal_threshold == pytest.approx(0.4)
+
+
 def test_floors_fall_back_to_all_candidates(spark):
     s = _scores(spark, [1, 0, 0, 1], [.9, .7, .5, .3])
     best = M.optimal_threshold(s, M.GROUPS, "f1", min_precision=1.01).first()

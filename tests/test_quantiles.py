@@ -37,11 +37,11 @@ def test_approx_quartiles_stay_within_rank_tolerance(spark, sf):
             assert lo - 1e-9 <= got <= hi + 1e-9
 
 
-def test_sketch_quartiles_of_large_groups_stay_within_rank_tolerance(spark, data_root):
+def test_quartiles_of_large_groups_stay_within_rank_tolerance(spark, data_root):
     from retainlab.operators.segments import approx_box_stats
 
     valid = read_valid_employees(spark, f"{data_root}/sf0.1")
-    approx = approx_box_stats(valid, exact_up_to=0).filter("n > 2000").collect()
+    approx = approx_box_stats(valid).filter("n > 2000").collect()
     rows = valid.select("Department", "Attrition", F.col("Monthly_Income").cast("double").alias("v")).collect()
     assert approx
     for row in approx:

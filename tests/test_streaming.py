@@ -28,3 +28,17 @@ def test_restarts_neither_lose_nor_repeat(spark, sf, tmp_path):
     final = stream.output(spark, loc)
     batch = X.score_profiles(profiles, card, base, keep=("submitted_at", "received_at"))
     assert sorted(map(str, final.select(*batch.columns).collect())) == sorted(map(str, batch.collect()))
+
+
+def test_newest_first_delivery_loses_nothing(spark, tiny, tmp_path):
+    card, base, _ = explanation._card_and_baseline(spark, tiny, "LR_balanced/clamp_and_flag")
+    profiles = read_table(spark, tiny, "profiles")
+    middle = profiles.approxQuantile("profile_id", [0.5], 0.0)[0]
+    cut = profiles.selectExpr("percentile_approx(received_at, 0.5) AS t").first().t
+    src, loc = str(tmp_path / "incoming"), str(tmp_path / "state")
+    for name, part in (("a", F.col("received_at") >= cut), ("b", F.col("received_at") < cut)):
+        profiles.filter(part | (F.col("profile_id") == middle)).coalesce(1).write.parquet(f"{src}/{name}")
+        stream.start(spark, f"{src}/*", card, base, loc, files_per_batch=1).awaitTermination()
+    got = stream.output(spark, loc)
+    want = X.score_profiles(profiles, card, base, keep=("submitted_at", "received_at"))
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
