@@ -16,6 +16,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,13 +65,13 @@ def front_coded(rows: list[tuple]) -> bytes:
         n = shared(before, suffix, 0)
         out.append((n, suffix[n:], *rest))
         before = suffix
-    return pickle.dumps(out, protocol=5)
+    return zstandard.compress(pickle.dumps(out, protocol=5), 1)
 
 
 def decoded(run: bytes) -> Iterator[tuple]:
     """(shared length, suffix, ...) rows of a front-coded run."""
     suffix = b""
-    for n, tail, *rest in pickle.loads(run):
+    for n, tail, *rest in pickle.loads(zstandard.decompress(run)):
         suffix = suffix[:n] + tail
         yield n, suffix, *rest
 
@@ -136,11 +137,18 @@ def repeated_ranges(group: list[tuple], length: int) -> Iterator[tuple[int, int,
             yield doc, place - len(before), place - len(before) + len(text)
             continue
         whole.add((before, suffix))
+        first = end = -1
         for k in range(n):
             # The strings around two anchors of one document can be the same ones.
             at = place - len(before) + k
             if seen.setdefault(text[k : k + length], (doc, at)) != (doc, at):
-                yield doc, at, at + length
+                if at > end:
+                    if end >= 0:
+                        yield doc, first, end
+                    first = at
+                end = at + length
+        if end >= 0:
+            yield doc, first, end
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
@@ -165,7 +173,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     own = named.mapInPandas(grams, "gram long, id long, n long")
     often = cut_lineage(own.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram"))
     wanted = cut_lineage(own.join(often, "gram", "left_semi").groupBy("id").agg(F.collect_set("gram").alias("grams")))
-    parts = max(8, docs.sparkSession.sparkContext.defaultParallelism, -(-often.count() // 50_000))
+    parts = max(8, docs.sparkSession.sparkContext.defaultParallelism, -(-often.count() // 8_000))
 
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[int, list[tuple]] = {}
