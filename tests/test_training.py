@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retainlab.sources.validated import read_valid_employees
 from retainlab.operators import models as ML
 from retainlab.operators.encoding import encode_wide, fit_encoder
 from retainlab.operators.smote import smote, smote_rows
@@ -113,3 +114,23 @@ def test_smote_never_touches_validation_rows(spark, tiny):
         assert a.valid.count() == b.valid.count()
         assert b.train.count() > a.train.count()
         assert b.valid.filter(F.col("Employee_ID").isNull()).count() == 0
+
+
+def test_every_row_is_scored(spark, tiny):
+    train, _ = training.training_rows(spark, tiny, "flag_only")
+    scores = training.oof_scores(spark, tiny)
+    assert scores.count() == train.count()
+    valid = read_valid_employees(spark, tiny)
+    assert training.fitted_model_score(spark, tiny).count() == valid.count()
+
+
+def test_a_row_with_a_gap_keeps_a_null_score(spark, tiny):
+    # The missing age is made up for the test.
+    train, _ = training.training_rows(spark, tiny, "flag_only")
+    first = train.orderBy("Employee_ID").first()["Employee_ID"]
+    gap = F.when(F.col("Employee_ID") == first, F.lit(None)).otherwise(F.col("Age"))
+    rows = train.withColumn("Age", gap)
+    folds = ML.prepare_folds(rows, "base", training.KEEP, 5)
+    scores = ML.out_of_fold(folds, [ML.model_spec("LR")], training.GRID_SETTINGS, training.KEEP)
+    assert scores.count() == train.count()
+    assert {r.Employee_ID for r in scores.filter("score IS NULL").collect()} >= {first}
