@@ -124,18 +124,21 @@ def nearest_vectors(
     members = usable(rows).withColumn("place", F.row_number().over(ordered)).where(F.col("place") <= k + 1)
     members = cut_lineage(members.withColumn("node", F.min("id").over(Window.partitionBy("vector"))))
     nodes = members.where("place = 1").select("node", "vector", F.length("vector").alias("width"))
-    sizes = nodes.groupBy("width").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    nodes = nodes.join(sizes, "width").withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
+    sizes = cut_lineage(nodes.groupBy("width").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards")))
+    # Graphs are small tables of much work: Spark would join them into few tasks if not told a number.
+    tasks = 2 * (sizes.agg(F.sum("shards")).first()[0] or 1)
+    nodes = nodes.join(sizes, "width").withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int"))
 
     def index(f: pd.DataFrame) -> pd.DataFrame:
         f = f.sort_values("node")
         x = np.frombuffer(b"".join(f.vector)).reshape(len(f), -1)
         edges, start = build(x.astype("float32"))
         return pd.DataFrame(
-            {"width": [int(f.width.iloc[0])], "nodes": [f.node.to_numpy("int64").tobytes()], "vectors": [x.tobytes()], "edges": [edges.astype("int32").tobytes()], "start": [start]}
+            {"width": [int(f.width.iloc[0])], "shard": [int(f.shard.iloc[0])], "nodes": [f.node.to_numpy("int64").tobytes()], "vectors": [x.tobytes()], "edges": [edges.astype("int32").tobytes()], "start": [start]}
         )
 
-    graphs = cut_lineage(nodes.groupBy("width", "shard").applyInPandas(index, "width int, nodes binary, vectors binary, edges binary, start int"))
+    dealt = nodes.repartition(tasks, "width", "shard").groupBy("width", "shard")
+    graphs = cut_lineage(dealt.applyInPandas(index, "width int, shard int, nodes binary, vectors binary, edges binary, start int"))
     asked = usable(queries).select("id", "vector", F.length("vector").alias("width"))
     block = F.pmod(F.xxhash64("id"), F.lit(max(1, -(-queries.count() // 1000))))
     asked = asked.groupBy("width", block.alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
@@ -157,7 +160,9 @@ def nearest_vectors(
                     asked_by = np.repeat(np.asarray(r.id)[at : at + 500, None], best.shape[1], 1)
                     yield pd.DataFrame({"query_id": asked_by[real], "node": node[ids][real], "score": exact[real]})
 
-    pairs = graphs.join(asked, "width")
+    # Every block of queries visits every shard of its width.
+    visits = asked.join(sizes, "width").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards")
+    pairs = graphs.repartition(tasks, "width", "shard").join(visits.repartition(tasks, "width", "shard"), ["width", "shard"])
     found = cut_lineage(pairs.mapInPandas(search, "query_id long, node long, score double"))
     nearest = Window.partitionBy("query_id").orderBy("score", "id")
     return (
