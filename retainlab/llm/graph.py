@@ -12,16 +12,39 @@ from pyspark.sql import functions as F
 from retainlab.session import cut_lineage
 
 
-def components(edges: DataFrame) -> DataFrame:
+def stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ties every node of one task's edges to the smallest node it reaches by them."""
+    rows = list(frames)
+    if any(map(len, rows)):
+        ends = pd.concat(rows)[["a", "b"]].to_numpy()
+        nodes, place = np.unique(ends, return_inverse=True)
+        forest = Forest(len(nodes))
+        forest.tie(*place.reshape(-1, 2).T)
+        tied = np.flatnonzero(forest.root != np.arange(len(nodes)))
+        yield pd.DataFrame({"a": nodes[tied], "b": nodes[forest.root[tied]]})
+
+
+def settled(edges: DataFrame) -> bool:
+    """Whether every node is tied to one smaller node, which is tied to no other."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    sums = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return sums.where("up > 1 or (up = 1 and down = 1)").isEmpty()
+
+
+def components(edges: DataFrame, share: int = 20_000) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, of every node of (``a``, ``b``) rows.
 
-    Alternates two steps until the edges no longer change: each node ties its larger neighbours,
-    then its smaller ones, to the smallest node it knows. A node with very many edges is no hot
-    task: its minimum is summed before it is dealt, and the join with it can be split.
+    Each task first settles a share of the edges by itself. Then two steps alternate until nothing
+    is left to tie: each node ties its larger neighbours, then its smaller ones, to the smallest
+    node it knows. A node with very many edges is no hot task: its minimum is summed before it is
+    dealt, and the join with it can be split.
     """
 
     def tie(pairs: DataFrame, smaller: bool) -> DataFrame:
-        least = cut_lineage(pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m")))
+        least = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        if smaller:
+            least = cut_lineage(least)
         joined = pairs.join(least, "u")
         if smaller:
             own = joined.select(F.col("v").alias("a"), F.col("m").alias("b"))
@@ -30,18 +53,14 @@ def components(edges: DataFrame) -> DataFrame:
             tied = joined.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
         return cut_lineage(tied.where("a <> b").distinct())
 
-    edges = cut_lineage(edges.select("a", "b").where("a <> b").distinct())
-    state = None
-    while True:
+    edges = cut_lineage(edges.select("a", "b").where("a <> b"))
+    tasks = max(1, -(-edges.count() // share))
+    edges = cut_lineage(edges.repartition(tasks).mapInPandas(stars, "a long, b long").distinct())
+    while not settled(edges):
         both = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
         both = both.union(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        large = tie(both.distinct(), smaller=False)
+        large = tie(both, smaller=False)
         edges = tie(large.select(F.col("a").alias("u"), F.col("b").alias("v")), smaller=True)
-        digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-        found = tuple(edges.agg(F.count("*"), digest).first())
-        if found == state:
-            break
-        state = found
     tied = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return tied.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 

@@ -165,7 +165,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blank texts have no shingles and are linked with nothing. Ids are integers that name one
     document each; repeated rows give repeated results. A row without id stands alone.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     all_rows = cut_lineage(sketches(texts))
     linkable = all_rows.where("n > 0 and id is not null")
@@ -175,16 +174,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = cut_lineage(band_keys(nodes).groupBy("key").count().where("count > 1").select("key"))
     members = cut_lineage(band_keys(nodes).join(shared, "key", "left_semi"))
 
-    found = members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
-    labels = cut_lineage(found)
+    labels = cut_lineage(members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct())
     full = cut_lineage(full_sets(texts.join(labels.select(F.col("node").alias("id")), "id", "left_semi")).dropDuplicates(["id"]))
-    edges = spark.createDataFrame([], "a long, b long")
-
-    def merged(edges: DataFrame) -> DataFrame:
-        return cut_lineage(
-            found.select("node").join(components(edges), "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component"))
-        )
+    def merged(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``labels`` after the components that the linked ``pairs`` touch have become one."""
+        a, b = (labels.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+        ties = pairs.join(a, "a").join(b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+        new = components(ties).select(F.col("node").alias("component"), F.col("component").alias("new"))
+        joined = labels.join(new, "component", "left")
+        return cut_lineage(joined.select("node", F.coalesce("new", "component").alias("component")))
 
     def labelled() -> DataFrame:
         """Members of the buckets that still hold several components."""
@@ -202,8 +200,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ends = cut_lineage(per_component.groupBy("key").agg(F.max(size).alias("most"), F.min(size).alias("fewest")))
         other = F.when(F.col("component") != F.col("most.component"), F.col("most.id")).otherwise(F.col("fewest.id"))
         pairs = rows.join(ends, "key").select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
-        edges = edges.union(verified(pairs, nodes, full, percent))
-        labels = merged(edges)
+        labels = merged(labels, verified(pairs, nodes, full, percent))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in whole_groups(frames):
@@ -219,7 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = cut_lineage(labelled().join(nodes, "id"))
     if not rows.isEmpty():
         pairs = in_blocks(rows, "key", "id").mapInPandas(search, "a long, b long").distinct()
-        labels = merged(edges.union(verified(pairs, nodes, full, percent)))
+        labels = merged(labels, verified(pairs, nodes, full, percent))
     linked = cut_lineage(
         classes.join(labels, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     )
