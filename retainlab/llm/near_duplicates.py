@@ -9,7 +9,9 @@ rule out are checked on the full sets.
 
 Groups of copies never become all pairs. Equal sets are one node. In each round the members of a
 bucket are compared with one member of another component, and found links merge components, until
-only buckets that still hold several components are left; those are searched in full.
+only buckets that still hold several components are left; those are searched in full. That search
+compares the smallest hashes of both sets as well, so the many documents around a large group that
+are not quite similar enough do not become pairs either.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ REGISTERS = 131
 BANDS, BAND = 32, 4
 #: Ratio of neighbouring register values.
 BASE = 1.001
+#: Smallest hashes of a set that the full search carries; smaller sets are carried whole.
+LEAST = 256
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -91,6 +95,19 @@ def may_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, si
     return more * dp / p + less * dq / q - (a.shape[1] - more - less) * (dp + dq) / np.maximum(1 - p - q, 1e-9) >= 0
 
 
+def part_reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets may be similar enough by their ``LEAST`` smallest members.
+
+    Exact for smaller sets. For others the members up to the smaller end of both parts are a random
+    sample of the union, of at least ``LEAST`` members; 12 points are over four standard deviations.
+    """
+    ends = [part[-1] for part in (x, y) if len(part) == LEAST]
+    if ends:
+        x, y = x[x <= min(ends)], y[y <= min(ends)]
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= (percent - 12 * bool(ends)) * (len(x) + len(y) - both)
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """``id``, ``n`` (set size), ``set_a`` and ``set_b`` (128 bits naming the set) and ``registers``."""
 
@@ -110,10 +127,10 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def band_keys(rows: DataFrame) -> DataFrame:
-    """``key`` and ``id`` for each band of each sketch."""
+    """``id``, ``band`` and ``key`` for each band of each sketch."""
     parts = [F.substring("registers", 4 * BAND * k + 1, 4 * BAND) for k in range(BANDS)]
     keys = F.array(*(F.xxhash64(F.lit(k), part) for k, part in enumerate(parts)))
-    return rows.select("id", F.explode(keys).alias("key"))
+    return rows.select("id", F.posexplode(keys).alias("band", "key"))
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -176,6 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     labels = cut_lineage(members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct())
     full = cut_lineage(full_sets(texts.join(labels.select(F.col("node").alias("id")), "id", "left_semi")).dropDuplicates(["id"]))
+
     def merged(labels: DataFrame, pairs: DataFrame) -> DataFrame:
         """``labels`` after the components that the linked ``pairs`` touch have become one."""
         a, b = (labels.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
@@ -205,18 +223,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in whole_groups(frames):
             regs = np.frombuffer(b"".join(f.registers), "<i4").reshape(len(f), -1)
-            ids, comp, n = f.id.to_numpy(), f.component.to_numpy(), f.n.to_numpy()
+            bands = regs[:, : BANDS * BAND].reshape(len(f), BANDS, BAND)
+            parts = [np.frombuffer(p, np.uint64) for p in f.part]
+            ids, comp, n, band = f.id.to_numpy(), f.component.to_numpy(), f.n.to_numpy(), f.band.to_numpy()
             for i, j in pairs_within(f.group.to_numpy(), f.block.to_numpy()):
-                apart = comp[i] != comp[j]
-                for at in range(0, int(apart.sum()), 50_000):
-                    x, y = i[apart][at : at + 50_000], j[apart][at : at + 50_000]
+                apart = (comp[i] != comp[j]) & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j]))
+                i, j = i[apart], j[apart]
+                for at in range(0, len(i), 50_000):
+                    x, y = i[at : at + 50_000], j[at : at + 50_000]
+                    first = (bands[x] == bands[y]).all(axis=2).argmax(axis=1) == band[x]
+                    x, y = x[first], y[first]
                     near = may_reach(regs[x], regs[y], n[x], n[y], percent / 100 - 0.17)
+                    x, y = x[near], y[near]
+                    near = np.array([part_reaches(parts[k], parts[m], percent) for k, m in zip(x, y, strict=True)], bool)
                     yield pd.DataFrame({"a": np.minimum(ids[x], ids[y])[near], "b": np.maximum(ids[x], ids[y])[near]})
 
-    rows = cut_lineage(labelled().join(nodes, "id"))
+    rows = cut_lineage(labelled())
     if not rows.isEmpty():
-        pairs = in_blocks(rows, "key", "id").mapInPandas(search, "a long, b long").distinct()
-        labels = merged(labels, verified(pairs, nodes, full, percent))
+        parts = full.select("id", F.substring("members", 1, 8 * LEAST).alias("part"))
+        dealt = in_blocks(rows.join(nodes, "id").join(parts, "id"), "key", "id")
+        labels = merged(labels, verified(dealt.mapInPandas(search, "a long, b long"), nodes, full, percent))
     linked = cut_lineage(
         classes.join(labels, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     )
