@@ -6,6 +6,9 @@ anchors that occur more than once are enough. Each task sorts its suffixes and s
 which every suffix states how many bytes it shares with the one before. The runs are merged by a
 loser tree that decides by these shared lengths and looks at bytes only beyond them. Suffixes that
 share an anchor come out together, and the strings around it are then told apart exactly.
+
+An anchor that very many documents hold would be too much for one task. The strings around such an
+anchor become rows, and the first place of each string is found by an aggregation over all tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from retainlab.llm.words import MIX, in_portions, mixed
 from retainlab.session import cut_lineage
 
 GRAM = 32
+#: An anchor that occurs more often is not left to a single task.
+HOT = 2_000
 
 
 def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -151,6 +156,25 @@ def repeated_ranges(group: list[tuple], length: int) -> Iterator[tuple[int, int,
             yield doc, first, end
 
 
+def spread_ranges(around: DataFrame, length: int) -> DataFrame:
+    """``id``, ``start`` and ``end`` of the strings in ``around`` that occurred before.
+
+    ``around`` has a row per anchor: ``id``, ``at`` and ``text``, the bytes around it and where they
+    start. Equal texts are settled as a whole, so only different ones are taken apart into strings.
+    """
+    around = cut_lineage(around)
+    first = F.min(F.struct("id", "at")).alias("first")
+    texts = cut_lineage(around.groupBy("text").agg(first))
+    copies = around.join(texts, "text").where(F.struct("id", "at") > F.col("first"))
+    copies = copies.select("id", F.col("at").alias("start"), (F.col("at") + F.length("text")).alias("end"))
+    each = texts.select("text", "first", F.explode(F.sequence(F.lit(0), F.length("text") - length)).alias("k"))
+    string = F.unhex(F.md5(F.substring("text", F.col("k") + 1, F.lit(length)))).alias("string")
+    strings = each.select(string, F.col("first.id").alias("id"), (F.col("first.at") + F.col("k")).alias("at"))
+    known = cut_lineage(strings.groupBy("string").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"))
+    later = strings.join(known, "string").where(F.struct("id", "at") > F.col("first"))
+    return copies.union(later.select("id", "at", F.col("at") + length))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
     """Removes every byte covered by a ``length``-byte string that also starts earlier in the corpus.
 
@@ -171,8 +195,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pd.DataFrame({"gram": np.concatenate([g for g, _ in found]), "id": ids, "n": np.concatenate([n for _, n in found])})
 
     own = named.mapInPandas(grams, "gram long, id long, n long")
-    often = cut_lineage(own.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram"))
-    wanted = cut_lineage(own.join(often, "gram", "left_semi").groupBy("id").agg(F.collect_set("gram").alias("grams")))
+    often = cut_lineage(own.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram", (F.col("n") > HOT).alias("hot")))
+    wanted = cut_lineage(own.join(often, "gram").groupBy("id", "hot").agg(F.collect_set("gram").alias("grams")))
     parts = max(8, docs.sparkSession.sparkContext.defaultParallelism, -(-often.count() // 8_000))
 
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,8 +239,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out += repeated_ranges(group, length) if len(group) > 1 else ()
         yield pd.DataFrame(out, columns=["id", "start", "end"])
 
-    sorted_runs = named.join(wanted, "id").mapInPandas(runs, "part long, run binary").repartition(parts, "part")
+    def surroundings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            out = []
+            for doc, text, grams in zip(f.id, f.bytes, f.grams, strict=True):
+                places, hashes = anchors(text, length)
+                for at in places[np.isin(hashes, grams)].tolist():
+                    start = max(0, at - length + GRAM)
+                    out.append((doc, start, text[start : at + length]))
+            yield pd.DataFrame(out, columns=["id", "at", "text"])
+
+    sorted_runs = named.join(wanted.where("not hot"), "id").mapInPandas(runs, "part long, run binary").repartition(parts, "part")
     ranges = sorted_runs.mapInPandas(merge, "id long, start long, end long")
+    if not often.where("hot").isEmpty():
+        around = named.join(wanted.where("hot"), "id").mapInPandas(surroundings, "id long, at long, text binary")
+        ranges = ranges.union(spread_ranges(around, length))
     ranges = cut_lineage(ranges.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
