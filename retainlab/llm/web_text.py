@@ -36,25 +36,48 @@ CONTAINERS = frozenset("article main section div td body".split())
 #: Elements that are closed by the next one of their kind in the same list or table.
 ITEMS = {"li": "ul ol", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "fieldset form"}
 #: Elements and words of class, id and role names that mark what is not the article.
-ASIDE = frozenset("nav footer aside form head".split())
+ASIDE = frozenset("nav footer aside head".split())
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer login masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo promotion related search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that are text themselves; their names say nothing about what is beside the article.
+TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Path and text of each text block of a page that no element marks as beside the article."""
-    stack: list[tuple[str, str, bool]] = []
+def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, bool]]:
+    """Path and text of each text block of a page that is not beside the article, and whether it is a title.
+
+    A form or a container with a marked name is beside the article unless it holds most of the
+    page's text and no title stands outside it.
+    """
+    found = list(all_blocks(page))
+    held: dict[int, int] = defaultdict(int)
+    for _, text, _, marks in found:
+        for mark in marks:
+            held[mark] += len(text)
+    most, around = sum(len(text) for _, text, _, _ in found) / 2, set()
+    for mark in sorted(held):
+        if held[mark] > most and not any(title and around.issuperset(marks) for _, _, title, marks in found):
+            around.add(mark)
+    return [(path, text, title) for path, text, title, marks in found if around.issuperset(marks)]
+
+
+def all_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool, tuple[int, ...]]]:
+    """Path and text of each text block outside navigation and the like, whether it is a title, and
+    the numbers of the forms and containers with marked names around it, outermost first."""
+    stack: list[tuple[str, str, tuple[int, ...] | None]] = []
     parts: list[str] = []
     at, page = 0, page or ""
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], str, bool, tuple[int, ...]]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not (stack and stack[-1][2]):
-            yield tuple(label for tag, label, _ in stack if tag in CONTAINERS), text
+        marks = stack[-1][2] if stack else ()
+        if text and marks is not None:
+            path = tuple(label for tag, label, _ in stack if tag in CONTAINERS)
+            yield path, text, any(tag == "h1" for tag, _, _ in stack), marks
 
     def close(tag: str, inside: str = "") -> None:
         for k in range(len(stack) - 1, -1, -1):
@@ -84,9 +107,13 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         named = {k.lower(): a or b or c for k, a, b, c in NAME.findall(token[4] or token[7] or "")}
         marked = not MARKS.isdisjoint(re.split(r"[\W_]+", " ".join(named.values()).lower()))
         site_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)
-        beside = (marked and tag not in ("html", "body")) or tag in ASIDE or site_header
+        marks = stack[-1][2] if stack else ()
+        if tag in ASIDE or site_header:
+            marks = None
+        elif marks is not None and (tag == "form" or (marked and tag not in TEXTS and tag not in ("html", "body"))):
+            marks = (*marks, token.start())
         label = ".".join([tag, *sorted(re.sub(r"\d+", "#", named.get("class", "")).split())])
-        stack.append((tag, label, beside or bool(stack and stack[-1][2])))
+        stack.append((tag, label, marks))
     parts.append(page[at:])
     yield from block()
 
@@ -94,7 +121,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 def proposal(page: str | None, share: float = 0.7) -> tuple[str, int]:
     """Path of the smallest container with ``share`` of a page's text, and that text's length."""
     held: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, text in blocks(page):
+    for path, text, _ in blocks(page):
         for k in range(len(path) + 1):
             held[path[:k]] += len(text)
     enough = [p for p, n in held.items() if n >= share * held[()]]
@@ -105,8 +132,8 @@ def proposal(page: str | None, share: float = 0.7) -> tuple[str, int]:
 def text_at(page: str | None, path: str | None) -> str:
     """Blocks inside the container at ``path``, one per line; all of them if the page has no such text."""
     want = tuple((path or "").split(">")) if path else ()
-    found = list(blocks(page))
-    return "\n".join([t for p, t in found if p[: len(want)] == want] or [t for _, t in found])
+    found = blocks(page)
+    return "\n".join([t for p, t, _ in found if p[: len(want)] == want] or [t for _, t, _ in found])
 
 
 def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -55,6 +55,17 @@ def test_page_text(spark):
     assert (got[5], got[6], got[7]) == ("", "", "plain < text")
 
 
+def test_marked_names_and_forms_keep_the_article():
+    long = ("Long text. " * 30).strip()
+    article = f"<h1>Title</h1><p>{long}</p><h2 id=related-work>Related work</h2><p class=notice>Note</p>"
+    menu = "<div class=menu>Home</div><form>Your name</form>"
+    for start, end in (("<form id=aspnetForm>", "</form>"), ("<div class='search page'>", "</div>"), ("<div>", "</div>")):
+        page = f"<body>{start}<div class=menu>Home</div><div>{article}</div>{end}{menu}</body>"
+        assert web_text.text_at(page, web_text.proposal(page)[0]).split("\n") == ["Title", long, "Related work", "Note"]
+    comments = f"<body><div><h1>Title</h1><p>Short</p></div><div class=comments><p>{long}</p></div></body>"
+    assert web_text.text_at(comments, web_text.proposal(comments)[0]) == "Title\nShort"
+
+
 def test_snapshots_of_a_growing_chat_collapse(spark):
     # Made-up turns; chat 1 grows over three snapshots, 4 equals 3, and 5 has an empty turn.
     turns = [(1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "assistant", "b"), (3, 0, "user", "a"), (3, 1, "assistant", "b"), (3, 2, "user", "c")]
