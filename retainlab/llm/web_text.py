@@ -3,7 +3,8 @@
 Every page proposes the path of the smallest container that holds most of its text. The proposals of
 a host are summed, weighted by the text behind them, and each page is read again from the container
 at its host's winning path. Paths are tag names with classes whose numbers are generalised, so pages
-made by one template share them.
+made by one template share them. An article's title and lead often stand beside the container of its
+body, so a page proposes the article around that container.
 """
 
 from __future__ import annotations
@@ -119,14 +120,29 @@ def all_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool, t
 
 
 def proposal(page: str | None, share: float = 0.7) -> tuple[str, int]:
-    """Path of the smallest container with ``share`` of a page's text, and that text's length."""
+    """Path of the article around the smallest container with ``share`` of a page's text, and the
+    length of the text in that container."""
     held: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, text, _ in blocks(page):
+    titled: set[tuple[str, ...]] = set()
+    for path, text, title in blocks(page):
         for k in range(len(path) + 1):
             held[path[:k]] += len(text)
+            if title:
+                titled.add(path[:k])
     enough = [p for p, n in held.items() if n >= share * held[()]]
     best = max(enough, key=lambda p: (len(p), held[p], p), default=())
-    return ">".join(best), held[best]
+    return ">".join(article_around(best, titled)), held[best]
+
+
+def article_around(path: tuple[str, ...], titled: set[tuple[str, ...]]) -> tuple[str, ...]:
+    """The outermost article or else main element on a path, or else the nearest container below the
+    body that has a title; the path itself if there is none."""
+    tags = [label.split(".")[0] for label in path]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return path[: tags.index(tag) + 1]
+    least = tags.index("body") + 1 if "body" in tags else 0
+    return next((path[:k] for k in range(len(path), least, -1) if path[:k] in titled), path)
 
 
 def text_at(page: str | None, path: str | None) -> str:

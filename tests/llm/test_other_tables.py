@@ -55,6 +55,13 @@ def test_page_text(spark):
     assert (got[5], got[6], got[7]) == ("", "", "plain < text")
 
 
+def test_title_and_lead_beside_the_body_belong_to_the_article():
+    body = "<h1>Title</h1><p>Lead</p><div class=entry-content><p>" + "Long text. " * 30 + "</p></div>"
+    for around in ("<article>{}</article>", "<main><div>{}</div></main>", "<div class=post>{}</div>"):
+        page = f"<body><div class=teaser><p>Other news</p></div>{around.format(body)}</body>"
+        assert web_text.text_at(page, web_text.proposal(page)[0]).split("\n") == ["Title", "Lead", ("Long text. " * 30).strip()]
+
+
 def test_marked_names_and_forms_keep_the_article():
     long = ("Long text. " * 30).strip()
     article = f"<h1>Title</h1><p>{long}</p><h2 id=related-work>Related work</h2><p class=notice>Note</p>"
