@@ -22,7 +22,7 @@ from ..sources.validated import read_valid_employees
 from ..spec import EMPLOYEES
 
 KEEP = ["Employee_ID", "label"]
-# Model sizes of the grid jobs: the full defaults would take hours per run of the 116-fit grid.
+# Model sizes of the jobs that compare the whole grid; jobs of a single model use the full defaults.
 GRID_SETTINGS = ML.ModelSettings(lr_tol=1e-6).smaller(trees=40, rounds=40)
 
 
@@ -91,7 +91,7 @@ def _variant(treatment: str) -> str:
 
 
 def fitted_model_score(spark: SparkSession, data_dir: str, model: str = "LR_balanced", treatment: str = "flag_only",
-                       settings: ML.ModelSettings = GRID_SETTINGS) -> DataFrame:
+                       settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
     """Fits a named model behind the encoder on the treated training rows and scores every valid
     row: probability of leaving and class at 0.5 (score >= 0.5)."""
     train, test = training_rows(spark, data_dir, treatment)
@@ -110,7 +110,7 @@ def fitted_model_score(spark: SparkSession, data_dir: str, model: str = "LR_bala
 
 
 def oof_scores(spark: SparkSession, data_dir: str, model: str = "LR_balanced", treatment: str = "flag_only",
-               k: int = 5, settings: ML.ModelSettings = GRID_SETTINGS) -> DataFrame:
+               k: int = 5, settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
     """Every treated training row scored by the model fitted without its fold."""
     train, _ = training_rows(spark, data_dir, treatment, k)
     folds = ML.prepare_folds(train, _variant(treatment), KEEP, k)
@@ -127,7 +127,7 @@ def _per_fold_and_summary(scores: DataFrame, groups: list[str]) -> tuple[DataFra
 
 
 def cross_validate(spark: SparkSession, data_dir: str, model: str = "LR_balanced", treatment: str = "flag_only",
-                   k: int = 5, settings: ML.ModelSettings = GRID_SETTINGS, smote: bool = False,
+                   k: int = 5, settings: ML.ModelSettings = ML.ModelSettings(), smote: bool = False,
                    split: DataFrame | None = None) -> DataFrame:
     """Per-fold PR-AUC, ROC-AUC, F1, precision and recall of one configuration at 0.5, then their
     mean and sample deviation ('mean' and 'std' rows, fold null)."""
@@ -153,7 +153,7 @@ def cross_validate(spark: SparkSession, data_dir: str, model: str = "LR_balanced
 
 
 def cross_validate_smote(spark: SparkSession, data_dir: str, model: str = "RF", treatment: str = "flag_only",
-                         k: int = 5, settings: ML.ModelSettings = GRID_SETTINGS, split: DataFrame | None = None) -> DataFrame:
+                         k: int = 5, settings: ML.ModelSettings = ML.ModelSettings(), split: DataFrame | None = None) -> DataFrame:
     """Cross-validation with synthetic minority rows added to each fold's training part only."""
     return cross_validate(spark, data_dir, model, treatment, k, settings, smote=True, split=split)
 

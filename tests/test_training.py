@@ -1,3 +1,5 @@
+import inspect
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +136,9 @@ def test_a_row_with_a_gap_keeps_a_null_score(spark, tiny):
     scores = ML.out_of_fold(folds, [ML.model_spec("LR")], training.GRID_SETTINGS, training.KEEP)
     assert scores.count() == train.count()
     assert {r.Employee_ID for r in scores.filter("score IS NULL").collect()} >= {first}
+
+
+@pytest.mark.parametrize("job", ["fitted_model_score", "oof_scores", "cross_validate", "cross_validate_smote"])
+def test_single_models_are_as_large_as_the_fitted_ones(job):
+    full = inspect.signature(training.fit_random_forest).parameters["settings"].default
+    assert inspect.signature(getattr(training, job)).parameters["settings"].default == full
