@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from retainlab.llm import (
     chats,
     lines,
+    merkle,
     mixing,
     near_duplicates,
     packing,
     repeats,
     similar_vectors,
+    token_alignment,
     toxicity,
+    url_rules,
     vector_search,
     web_text,
 )
@@ -96,3 +100,53 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred before."""
     left = repeats.remove_repeats(read(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Which addresses to keep, as (host, path, verdict).
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's address may be used, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read(spark, data_dir, "pages"), rules)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(read(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    kept = cut_lineage(aligned.withColumn("n_links", F.size("a_links").cast("long")).select("*", digest).drop("groups"))
+    measured = token_alignment.count_links(kept, token_alignment.link_counts(kept))
+    return measured.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def in_lower_case(column: str):
+    """A-Z as a-z; other letters stay."""
+    return F.translate(column, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document checked against the root of its data set's hash tree.
+
+    To show that changes are found, the check reads a third of the texts in lower case.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = merkle.row_hash(*fields, "text")
+    found = F.when(changed, merkle.row_hash(*fields, in_lower_case("text"))).otherwise(leaf)
+    docs = read(spark, data_dir, "documents").select("doc_id", "lang", leaf.alias("leaf"), found.alias("found"))
+    tree = merkle.hash_tree(cut_lineage(docs), "lang", ["doc_id"], "leaf")
+    checked = tree.withColumn("folded_root", merkle.folded("found"))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_hash().alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
