@@ -124,9 +124,11 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     aligned = token_alignment.align_tokens(read(spark, data_dir, "documents"), *paths)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    kept = cut_lineage(aligned.withColumn("n_links", F.size("a_links").cast("long")).select("*", digest).drop("groups"))
-    measured = token_alignment.count_links(kept, token_alignment.link_counts(kept))
-    return measured.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    kept = cut_lineage(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest))
+    measured = token_alignment.measure_links(kept, token_alignment.link_counts(kept))
+    return measured.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
 
 
 def in_lower_case(column: str):

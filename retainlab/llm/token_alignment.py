@@ -11,6 +11,7 @@ which sets the new difference.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,15 +59,16 @@ class PieceTokens:
         return self.model.encode(text)
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The indices in ``a`` and in ``b`` of the values that both hold.
+def common_ends(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the tokens in ``a`` and in ``b`` that end together.
 
-    Both lists ascend strictly and end with the same value.
+    Both hold the sizes of tokens that cut the same bytes, so where two tokens end together, the
+    next ends agree as long as the sizes do.
     """
     i = j = 0
     starts, shifts, lengths = [], [], []
     while i < len(a):
-        first, shift, size = i, j - i, 1
+        first, shift, size = i, j - i, 4
         while i < len(a) and a[i : i + size] == b[j : j + size]:
             i, j, size = i + size, j + size, 2 * size
         while i < len(a) and size > 1:
@@ -76,35 +78,49 @@ def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
         starts.append(first)
         shifts.append(shift)
         lengths.append(min(i, len(a)) - first)
-        while i < len(a) and a[i] != b[j]:
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
+        if i < len(a):
+            ahead = a[i] - b[j]
+            while ahead:
+                if ahead < 0:
+                    i += 1
+                    ahead += a[i]
+                else:
+                    j += 1
+                    ahead -= b[j]
+            starts.append(i)
+            shifts.append(j - i)
+            lengths.append(1)
+            i, j = i + 1, j + 1
     n = np.array(lengths, int)
     in_a = np.arange(n.sum()) + np.repeat(np.array(starts, int) - n.cumsum() + n, n)
     return in_a, in_a + np.repeat(np.array(shifts, int), n)
 
 
 class Aligner:
-    """Groups and links of one text after another."""
+    """Groups and links of one text after another. No token may be longer than 255 bytes."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.sides = ByteTokens(byte_path), PieceTokens(piece_path)
-        self.sizes = [np.array([len(t) for t in s.tokens]) for s in self.sides]
-        self.most = max(map(len, self.sizes))
+        self.a, self.b = ByteTokens(byte_path), PieceTokens(piece_path)
+        sizes = [np.array([len(t) for t in side.tokens]) for side in (self.a, self.b)]
+        if max(s.max() for s in sizes) > 255:
+            raise ValueError("a token is longer than 255 bytes")
+        self.a_sizes, self.b_sizes = (s.astype("u1") for s in sizes)
+        self.most = max(map(len, sizes))
+        self.id_type = "<u2" if self.most <= 1 << 16 else "<u4"
         #: Every id as text with the sign after it: within a side, between the sides, after a group.
-        self.written = [f"{i}{sign}" for sign in ",|;" for i in range(self.most)]
-
-    def align(self, text: str | None) -> tuple:
-        """Numbers of tokens and groups, the linked ids of each side, and the groups as text."""
-        ids = [s.encode(text) for s in self.sides] if text else [[], []]
-        whole = (" " + (text or "")).encode("utf-8", "surrogatepass")
-        if any(b"".join(map(s.tokens.__getitem__, x)) != whole for s, x in zip(self.sides, ids, strict=True)):
-            return 0, 0, 0, [], [], ""
-        a, b = map(np.array, ids)
-        ends = common_ends(*(size[x].cumsum().tolist() for size, x in zip(self.sizes, (a, b), strict=True)))
-        return len(a), len(b), len(ends[0]), a[ends[0]], b[ends[1]], self.write(a, b, *ends)
+        written = np.array([f"{i}{sign}".encode() for sign in ",|;" for i in range(self.most)])
+        self.written = written.view("u1").reshape(len(written), -1)
+
+    def align(self, text: str | None) -> tuple[int, int, int, bytes, str]:
+        """Numbers of tokens and groups, the linked ids, and the groups as text."""
+        pieces = self.b.encode(text) if text else []
+        # Byte-level tokens always join to the text; pieces do unless the model normalises it.
+        if not pieces or b"".join(map(self.b.tokens.__getitem__, pieces)) != (" " + text).encode("utf-8", "surrogatepass"):
+            return 0, 0, 0, b"", ""
+        a, b = (np.frombuffer(array("i", ids), "i4") for ids in (self.a.encode(text), pieces))
+        a_ends, b_ends = common_ends(self.a_sizes[a].tobytes(), self.b_sizes[b].tobytes())
+        links = np.column_stack([a[a_ends], b[b_ends]]).astype(self.id_type).tobytes()
+        return len(a), len(b), len(a_ends), links, self.write(a, b, a_ends, b_ends)
 
     def write(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of each group, the first tokenizer's before the second's."""
@@ -114,7 +130,8 @@ class Aligner:
         line[a_at], line[b_at] = a, b
         line[a_at[a_ends]] += self.most
         line[b_at[b_ends]] += 2 * self.most
-        return "".join(map(self.written.__getitem__, line.tolist()))[:-1]
+        signs = self.written[line]
+        return signs[signs > 0][:-1].tobytes().decode("ascii")
 
 
 def align_tokens(
@@ -123,53 +140,65 @@ def align_tokens(
     """One row per document with its two tokenizations aligned.
 
     Columns: the id column, ``n_a`` and ``n_b`` (tokens by the byte-level BPE file and by the
-    sentencepiece model), ``n_groups``, ``a_links`` and ``b_links`` (the ids that end each group
-    together) and ``groups`` (all ids, as ``a1,a2|b1;a3|b2,b3``). The text is encoded with a space
-    before it. A null or empty text, and one that either tokenizer does not keep byte for byte, has
-    no tokens: zeros, empty arrays and an empty string. Long texts are aligned whole. Rows with equal
-    or null ids are separate documents; input columns other than the two named are not read.
+    sentencepiece model), ``n_groups``, ``links`` (the two ids that end each group together, as
+    unsigned little-endian integers of equal width) and ``groups`` (all ids, as
+    ``a1,a2|b1;a3|b2,b3``). The text is encoded with a space before it. A null or empty text, and one
+    that the model does not keep byte for byte, has no tokens: zeros and empty values. Long texts are
+    aligned whole. Rows with equal or null ids are separate documents; input columns other than the
+    two named are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(byte_path, piece_path)
-        names = ["n_a", "n_b", "n_groups", "a_links", "b_links", "groups"]
         for frame in frames:
             for part in in_portions(frame.text):
-                out = pd.DataFrame([aligner.align(t) for t in frame.text.iloc[part]], columns=names)
+                found = [aligner.align(t) for t in frame.text.iloc[part]]
+                out = pd.DataFrame(found, columns=["n_a", "n_b", "n_groups", "links", "groups"])
                 out.insert(0, "id", frame.id.iloc[part].to_numpy())
                 yield out
 
-    schema = f"id {kind}, n_a long, n_b long, n_groups long, a_links array<int>, b_links array<int>, groups string"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(align, schema).withColumnRenamed("id", id_col)
+    aligned = rows.mapInPandas(align, f"id {kind}, n_a long, n_b long, n_groups long, links binary, groups string")
+    return aligned.withColumnRenamed("id", id_col)
+
+
+def linked_pairs(links: pd.Series, n_groups: pd.Series) -> np.ndarray:
+    """The links of many texts as one number each: the first id times 2 ** 32 plus the second."""
+    raw, n = b"".join(links), max(int(n_groups.sum()), 1)
+    a, b = np.frombuffer(raw, f"<u{len(raw) // n // 2 or 2}").reshape(-1, 2).astype(int).T
+    return a << 32 | b
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each two ids are linked: ``a``, ``b``, ``n``, and whether no other ``a`` has more.
+    """How often each two ids are linked: ``pair`` (as in ``linked_pairs``), ``n``, and ``best``, whether
+    the second id has no more frequent partner.
 
-    One of two linked tokens ends with the other's bytes. There are therefore at most as many rows
+    One of two linked tokens ends with the other's bytes. There are therefore at most as many pairs
     as the tokens of both vocabularies have bytes, however many texts there are.
     """
-    pairs = aligned.select(F.inline(F.arrays_zip(F.col("a_links").alias("a"), F.col("b_links").alias("b"))))
-    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            pair, n = np.unique(linked_pairs(frame.links, frame.n_groups), return_counts=True)
+            yield pd.DataFrame({"pair": pair, "n": n})
+
+    parts = aligned.select("links", "n_groups").mapInPandas(count, "pair long, n long")
+    counts = parts.groupBy("pair").agg(F.sum("n").alias("n"))
+    second = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
+    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(second)))
 
 
-def count_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Adds ``n_best``, the links to a token's most frequent partner, and ``count_sum``, the sum of
-    the links' counts. ``counts`` is what ``link_counts`` gives and goes to every task."""
-    known = counts.select(F.shiftleft(F.col("a").cast("long"), 32).bitwiseOR(F.col("b")).alias("pair"), "n", "best")
-    known = known.toPandas().sort_values("pair")
-    pairs, n, best = (known[c].to_numpy() for c in ("pair", "n", "best"))
+def measure_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Adds ``n_best``, the links to a token's most frequent partner, and ``count_sum``, the sum of the
+    links' counts. ``counts`` is what ``link_counts`` gives; its bounded table goes to every task."""
+    known = counts.toPandas().sort_values("pair")
+    pairs, n, best = (known[c].to_numpy(int) for c in ("pair", "n", "best"))
 
     @F.pandas_udf("n_best long, count_sum long")
-    def measure(a_links: pd.Series, b_links: pd.Series) -> pd.DataFrame:
-        sizes = a_links.map(len).to_numpy()
-        a, b = (np.concatenate([*x, np.zeros(0, int)]).astype(int) for x in (a_links, b_links))
-        at = np.searchsorted(pairs, a << 32 | b)
-        ends = np.r_[0, sizes.cumsum()]
-        sums = [np.diff(np.r_[0, x[at].cumsum()][ends]) for x in (best.astype(int), n)]
+    def measure(links: pd.Series, n_groups: pd.Series) -> pd.DataFrame:
+        at, ends = np.searchsorted(pairs, linked_pairs(links, n_groups)), np.r_[0, n_groups.cumsum()]
+        sums = [np.diff(np.r_[0, x[at].cumsum()][ends]) for x in (best, n)]
         return pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
 
-    return aligned.withColumn("found", measure("a_links", "b_links")).select(*aligned.columns, "found.*")
+    return aligned.withColumn("found", measure("links", "n_groups")).select(*aligned.columns, "found.*")
