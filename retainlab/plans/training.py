@@ -1,12 +1,16 @@
 """Model fitting, cross-validation and the whole training job over the employee table.
 
-Fits use MLlib. Cross-validation encodes each (treatment, fold) once, fits all models of the grid
-on it concurrently, keeps every out-of-fold score, and measures all configurations and folds in
-one metric job.
+A comparison encodes the training rows once. Folds and anomaly treatments are conditions on those
+rows, so all models of a family are fitted together. The scores of each (model, treatment, fold)
+are stored as they come, and a job that is run again fits only what is missing.
 """
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +20,47 @@ from ..operators import metrics as M
 from ..operators import models as ML
 from ..operators import sampling as smp
 from ..operators import selection as S
-from ..operators.encoding import fit_encoder
-from ..session import cut_lineage
-from ..sources.validated import read_valid_employees
+from ..operators.encoding import encode_wide, fit_encoder, variant_columns
+from ..operators.scorecard import Scorecard, Term, fit_baselines
+from ..operators.smote import smote as add_synthetic
+from ..session import cut_lineage, run_folder, shared_root
+from ..sources import model_store, scorecard_store
+from ..sources.ledger import Ledger
+from ..sources.published import publish
+from ..sources.tables import table_path
+from ..sources.validated import load_validated, read_valid_employees
 from ..spec import EMPLOYEES
 
 KEEP = ["Employee_ID", "label"]
-# Model sizes of the jobs that compare the whole grid; jobs of a single model use the full defaults.
-GRID_SETTINGS = ML.ModelSettings(lr_tol=1e-6).smaller(trees=40, rounds=40)
+
+
+@dataclass(frozen=True)
+class Config:
+    """A model configuration: what is fitted, on which rows and with which features."""
+
+    model: str
+    treatment: str = "flag_only"
+    feature_set: str = "full"
+    smote: bool = False
+
+    @property
+    def variant(self) -> str:
+        return "reduced" if self.feature_set == "reduced" else "clamp" if self.treatment == "clamp_and_flag" else "base"
+
+    @property
+    def fold(self) -> str:
+        return "fold_kept" if self.treatment == "exclude" else "fold"
+
+    @property
+    def label(self) -> str:
+        return self.model + ("_SMOTE" if self.smote else "")
+
+    @property
+    def strategy(self) -> str:
+        return "SMOTE" if self.smote else ML.model_spec(self.model).imbalance_strategy
+
+
+GRID = tuple(Config(m.name, t) for t in feat.TREATMENTS for m in ML.CATALOGUE)
 
 
 def labelled_featured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,294 +68,291 @@ def labelled_featured(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.build_features(valid.withColumn("label", outcome_label(F.col(EMPLOYEES.target))))
 
 
-def _fit_table(spark: SparkSession, rows: list[tuple], value: str) -> DataFrame:
-    return spark.createDataFrame(rows, f"position int, feature string, {value} double")
+def split_rows(spark: SparkSession, data_dir: str, test_fraction: float = 0.20, seed: int = 42) -> DataFrame:
+    """The labelled, featured valid rows with their seeded stratified split, written once to the
+    checkpoint folder."""
+    rows = labelled_featured(spark, data_dir)
+    return cut_lineage(smp.stratified_split(rows, "label", test_fraction, seed))
 
 
-def _fit_all(spark: SparkSession, data_dir: str, model: str, settings: ML.ModelSettings, variant: str = "base"):
-    rows = labelled_featured(spark, data_dir)
-    terms = fit_encoder(rows, variant)
-    train = cut_lineage(ML.encoded_rows(rows, terms, KEEP))
-    return ML.fit(train, ML.model_spec(model), settings), terms
+@dataclass
+class Encoded:
+    """Encoded rows for every treatment: ``features`` (all inputs, the clamped role tenure among them,
+    not yet scaled), ``key``, ``split``, and for training rows ``fold`` and, without the anomalous rows,
+    ``fold_kept``."""
+
+    rows: DataFrame
+    terms: list[Term]
+
+    def positions(self, variant: str) -> tuple[int, ...]:
+        """The features that an encoder variant has."""
+        named = {c for columns in variant_columns(variant) for c in columns}
+        return tuple(t.position for t in self.terms if t.kind in ("onehot", "binary") or t.source in named)
+
+    @property
+    def scaled(self) -> list[int]:
+        return [t.position for t in self.terms if t.kind == "scaled"]
+
+
+def unscaled(terms: list[Term]) -> list[Term]:
+    return [replace(t, center=0.0, scale=1.0) if t.kind == "scaled" else t for t in terms]
+
+
+def encode_rows(rows: DataFrame, terms: list[Term], keep: list[str]) -> DataFrame:
+    """``keep``, ``features`` and ``key``, which decides in which random samples a row is."""
+    return encode_wide(rows, terms, keep).withColumn("key", F.xxhash64(*KEEP, "features"))
+
+
+def encoded_split(split: DataFrame, k: int = 5, seed: int = 42) -> Encoded:
+    """Encodes the split rows. Category levels come from training rows alone; scaling is left to each
+    fit. Folds are balanced by class among all training rows and among those not anomalous."""
+    train = smp.stratified_folds(split.where("split = 'train'"), "label", k, seed)
+    normal = F.col("Role_Tenure_Anomaly") == 0
+    kept = smp.stratified_folds(train.where(normal).withColumnRenamed("fold", "all_folds"), "label", k, seed)
+    kept = kept.withColumnsRenamed({"fold": "fold_kept", "all_folds": "fold"})
+    no_fold = F.lit(None).cast("int")
+    folded = kept.unionByName(train.where(~normal).withColumn("fold_kept", no_fold))
+    rows = folded.unionByName(split.where("split = 'test'").withColumns({"fold": no_fold, "fold_kept": no_fold}))
+    terms = unscaled(fit_encoder(train, "clamp"))
+    return Encoded(cut_lineage(encode_rows(rows, terms, [*KEEP, "split", "fold", "fold_kept"])), terms)
+
+
+def fit_on(data: Encoded, config: Config, settings: ML.ModelSettings) -> ML.FittedModel:
+    """The configuration's model on all its training rows."""
+    if config.smote:
+        return fit_with_synthetic(data, config, F.col(config.fold).isNotNull(), settings)
+    fit = ML.Fit(ML.model_spec(config.model), F.col(config.fold).isNotNull(), data.positions(config.variant))
+    return ML.fit_models(data.rows, [fit], data.scaled, settings)[0]
+
+
+def fit_with_synthetic(data: Encoded, config: Config, training, settings: ML.ModelSettings) -> ML.FittedModel:
+    """The configuration's model on the given training rows and synthetic minority rows.
+
+    Neighbours are found on standardised features; the rows are then turned back, so that the model
+    scores encoded rows as they are.
+    """
+    positions, part = data.positions(config.variant), data.rows.where(training & F.forall("features", lambda v: v.isNotNull()))
+    value = lambda i: F.get("features", F.lit(i))
+    stats = part.agg(*[f(value(i)).alias(f"{n}{i}") for i in data.scaled for n, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+    center = {i: stats[f"m{i}"] or 0.0 for i in data.scaled}
+    scale = {i: stats[f"s{i}"] or 1.0 for i in data.scaled}
+    standard = F.array(*[(value(i) - center.get(i, 0.0)) / scale.get(i, 1.0) for i in positions])
+    balanced = add_synthetic(part.select(*KEEP, standard.alias("features")), "label", "Employee_ID", seed=settings.seed)
+    place = {p: i for i, p in enumerate(positions)}
+    back = [
+        value(place[t.position]) * scale.get(t.position, 1.0) + center.get(t.position, 0.0) if t.position in place else F.lit(0.0)
+        for t in data.terms
+    ]
+    rows = balanced.select("label", F.array(*back).alias("features"), F.xxhash64("base_id", "u", *KEEP, "features").alias("key"))
+    fit = ML.Fit(ML.unweighted(ML.model_spec(config.model)), F.lit(True), positions)
+    return ML.fit_models(cut_lineage(rows), [fit], data.scaled, settings)[0]
 
 
-def fit_logistic(spark: SparkSession, data_dir: str, balanced: bool = False) -> DataFrame:
-    """L2-regularised logistic regression on all encoded valid rows: intercept and coefficients."""
-    model, terms = _fit_all(spark, data_dir, "LR_balanced" if balanced else "LR", ML.ModelSettings())
-    return _fit_table(spark, ML.coefficients(model, terms), "coefficient")
+SCORE_COLUMNS = ["model", "treatment", "feature_set", "imbalance_strategy", "fold", *KEEP, "score"]
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str, balanced: bool = False,
-                      settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
-    """A random forest on all encoded valid rows: its feature importances."""
-    model, terms = _fit_all(spark, data_dir, "RF_balanced" if balanced else "RF", settings)
-    return _fit_table(spark, ML.importances(model, terms), "importance")
+def out_of_fold(data: Encoded, configs: list[Config], k: int, settings: ML.ModelSettings, ledger: Ledger) -> DataFrame:
+    """Every training row scored by each configuration's model that was fitted without its fold.
 
+    The scores of each configuration and fold go to the ledger; what it holds is not fitted again.
+    """
+    name = lambda c, fold: f"{c.label}-{c.treatment}-{c.feature_set}-{fold}"
+    wanted, finished = [(c, fold) for c in configs for fold in range(k)], ledger.finished()
+    missing = [(c, fold) for c, fold in wanted if name(c, fold) not in finished]
 
-def fit_gradient_boosting(spark: SparkSession, data_dir: str, settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
-    """Gradient-boosted trees on all encoded valid rows: their feature importances."""
-    model, terms = _fit_all(spark, data_dir, "GB", settings)
-    return _fit_table(spark, ML.importances(model, terms), "importance")
+    def store(job: tuple[Config, int], model: ML.FittedModel) -> None:
+        config, fold = job
+        scores = model.score(data.rows.where(F.col(config.fold) == fold), KEEP)
+        about = {"model": config.label, "treatment": config.treatment, "feature_set": config.feature_set,
+                 "imbalance_strategy": config.strategy, "fold": fold}
+        ledger.store(name(config, fold), scores.withColumns({c: F.lit(v) for c, v in about.items()}).select(*SCORE_COLUMNS))
 
+    def fit_and_store(job: tuple[Config, int]) -> None:
+        store(job, fit_with_synthetic(data, job[0], F.col(job[0].fold) != job[1], settings))
 
-def fit_weighted_boosting(spark: SparkSession, data_dir: str, positive_weight: bool = True,
-                          settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
-    """Boosted trees with row and column sampling and an optional weight on positive rows."""
-    model, terms = _fit_all(spark, data_dir, "XGB_balanced" if positive_weight else "XGB", settings)
-    return _fit_table(spark, ML.importances(model, terms), "importance")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for family in ("LR", "RF", "GB", "XGB"):
+            jobs = [(c, fold) for c, fold in missing if not c.smote and ML.model_spec(c.model).family == family]
+            fits = [ML.Fit(ML.model_spec(c.model), F.col(c.fold) != fold, data.positions(c.variant)) for c, fold in jobs]
+            if fits:
+                list(pool.map(store, jobs, ML.fit_models(data.rows, fits, data.scaled, settings)))
+        list(pool.map(fit_and_store, [job for job in missing if job[0].smote]))
+    return ledger.read([name(c, fold) for c, fold in wanted])
 
 
-def split_rows(spark: SparkSession, data_dir: str, test_fraction: float = 0.20, seed: int = 42) -> DataFrame:
-    """The labelled, featured valid rows with their seeded stratified split, written once to the
-    checkpoint folder: every fold, model and treatment reuses it without replaying the split."""
-    rows = labelled_featured(spark, data_dir)
-    return cut_lineage(smp.stratified_split(rows, "label", test_fraction, seed))
+def summarised(scores: DataFrame) -> DataFrame:
+    """Mean and sample deviation over the folds of five metrics at 0.5, per configuration."""
+    groups = ["model", "treatment", "feature_set", "imbalance_strategy"]
+    per_fold = S.fold_metrics(scores.where("score is not null"), [*groups, "fold"])
+    return per_fold.groupBy(*groups).agg(*[f(m).alias(f"{s}_{m}") for m in S.METRICS for s, f in (("mean", F.avg), ("std", F.stddev_samp))])
 
 
-def training_rows(spark: SparkSession, data_dir: str, treatment: str = "flag_only", k: int = 5,
-                  test_fraction: float = 0.20, seed: int = 42, split: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(treated training rows with their fold, test rows). The split is stratified and seeded;
-    the treatment applies to training rows only. The fold table is written to the checkpoint
-    folder, so each fold's encoder fit and model fits read it instead of recomputing it."""
-    split = split if split is not None else split_rows(spark, data_dir, test_fraction, seed)
-    train = feat.apply_treatment(split.filter(F.col("split") == "train").drop("split"), treatment)
-    test = split.filter(F.col("split") == "test").drop("split")
-    return cut_lineage(smp.stratified_folds(train, "label", k, seed)), test
+def new_ledger(spark: SparkSession, job: str) -> Ledger:
+    return Ledger(spark, run_folder(spark, job))
 
 
-def _variant(treatment: str) -> str:
-    return "clamp" if treatment == "clamp_and_flag" else "base"
+def job_ledger(split: DataFrame, k: int, settings: ML.ModelSettings) -> Ledger:
+    """The ledger of all jobs that compare models on these rows with these settings."""
+    rows = split.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*split.columns) % (1 << 40))).first()
+    name = hashlib.sha256(repr((*rows, k, settings)).encode()).hexdigest()[:16]
+    return Ledger(split.sparkSession, f"{shared_root(split.sparkSession)}/tables/model_scores/{name}")
 
 
-def fitted_model_score(spark: SparkSession, data_dir: str, model: str = "LR_balanced", treatment: str = "flag_only",
-                       settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
-    """Fits a named model behind the encoder on the treated training rows and scores every valid
-    row: probability of leaving and class at 0.5 (score >= 0.5)."""
-    train, test = training_rows(spark, data_dir, treatment)
-    terms = fit_encoder(train, _variant(treatment))
-    fitted = ML.fit(cut_lineage(ML.encoded_rows(train, terms, KEEP)), ML.model_spec(model), settings)
-    if treatment == "clamp_and_flag":
-        test = feat.add_clamp(test)
-    parts = [
-        ML.score(fitted, ML.encoded_rows(train.drop("fold"), terms, KEEP, every=True), KEEP).withColumn("split", F.lit("train")),
-        ML.score(fitted, ML.encoded_rows(test, terms, KEEP, every=True), KEEP).withColumn("split", F.lit("test")),
-    ]
-    both = parts[0].unionByName(parts[1])
-    return both.select("Employee_ID", "split", F.col("label").cast("int").alias("label"),
-                       F.col("score").alias("attrition_probability"),
-                       (F.col("score") >= 0.5).cast("int").alias("predicted_class"))
+def best_of(table: DataFrame, treatment: str = "flag_only") -> str:
+    """The model with the highest mean PR-AUC under a treatment; ties go to the first name."""
+    return table.where(F.col("treatment") == treatment).orderBy(F.desc("mean_pr_auc"), "model").first()["model"]
+
+
+def experiment_grid(spark: SparkSession, data_dir: str, k: int = 5, settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
+    """Cross-validated comparison of every model under every anomaly treatment, labelled by imbalance
+    strategy, plus synthetic minority rows for the unweighted form of the best flag-only model."""
+    split = split_rows(spark, data_dir)
+    data, ledger = encoded_split(split, k), job_ledger(split, k, settings)
+    table = cut_lineage(summarised(out_of_fold(data, list(GRID), k, settings, ledger)))
+    resampled = Config(ML.unweighted(ML.model_spec(best_of(table))).name, smote=True)
+    return table.unionByName(summarised(out_of_fold(data, [resampled], k, settings, ledger))).drop("feature_set")
 
 
 def oof_scores(spark: SparkSession, data_dir: str, model: str = "LR_balanced", treatment: str = "flag_only",
                k: int = 5, settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
     """Every treated training row scored by the model fitted without its fold."""
-    train, _ = training_rows(spark, data_dir, treatment, k)
-    folds = ML.prepare_folds(train, _variant(treatment), KEEP, k)
-    scores = ML.out_of_fold(folds, [ML.model_spec(model)], settings, KEEP)
+    data = encoded_split(split_rows(spark, data_dir), k)
+    scores = out_of_fold(data, [Config(model, treatment)], k, settings, new_ledger(spark, "oof_scores"))
     return scores.select("Employee_ID", "fold", F.col("label").cast("int").alias("label"), "score")
 
 
-def _per_fold_and_summary(scores: DataFrame, groups: list[str]) -> tuple[DataFrame, DataFrame]:
-    per_fold = S.fold_metrics(scores.filter(F.col("score").isNotNull()), groups + ["fold"])
-    aggs = [F.count(F.lit(1)).cast("int").alias("n_folds")]
-    for m in S.METRICS:
-        aggs += [F.avg(m).alias(f"mean_{m}"), F.stddev_samp(m).alias(f"std_{m}")]
-    return per_fold, per_fold.groupBy(*groups).agg(*aggs)
-
-
 def cross_validate(spark: SparkSession, data_dir: str, model: str = "LR_balanced", treatment: str = "flag_only",
-                   k: int = 5, settings: ML.ModelSettings = ML.ModelSettings(), smote: bool = False,
-                   split: DataFrame | None = None) -> DataFrame:
+                   k: int = 5, settings: ML.ModelSettings = ML.ModelSettings(), smote: bool = False) -> DataFrame:
     """Per-fold PR-AUC, ROC-AUC, F1, precision and recall of one configuration at 0.5, then their
     mean and sample deviation ('mean' and 'std' rows, fold null)."""
-    from ..operators.smote import smote_rows
-
-    train, _ = training_rows(spark, data_dir, treatment, k, split=split)
-    spec = ML.model_spec(model)
-    resample = None
-    if smote:
-        spec = ML.unweighted(spec)
-        resample = lambda df: smote_rows(df, "label", seed=42)
-    folds = ML.prepare_folds(train, _variant(treatment), KEEP, k, resample=resample)
-    scores = cut_lineage(ML.out_of_fold(folds, [spec], settings, KEEP))
-    per_fold, summary = _per_fold_and_summary(scores, [])
-    rows = per_fold.select(F.lit("fold").alias("statistic"), F.col("fold").cast("int"), *S.METRICS)
-    mean = summary.select(F.lit("mean").alias("statistic"), F.lit(None).cast("int").alias("fold"),
-                          *[F.col(f"mean_{m}").alias(m) for m in S.METRICS])
-    std = summary.select(F.lit("std").alias("statistic"), F.lit(None).cast("int").alias("fold"),
-                         *[F.col(f"std_{m}").alias(m) for m in S.METRICS])
-    label = spec.name + ("_SMOTE" if smote else "")
-    return rows.unionByName(mean).unionByName(std).select(
-        F.lit(label).alias("model"), F.lit(treatment).alias("treatment"), "statistic", "fold", *S.METRICS)
+    data = encoded_split(split_rows(spark, data_dir), k)
+    config = Config(ML.unweighted(ML.model_spec(model)).name if smote else model, treatment, smote=smote)
+    scores = out_of_fold(data, [config], k, settings, new_ledger(spark, "cross_validate"))
+    folds = cut_lineage(S.fold_metrics(scores.where("score is not null"), ["model", "treatment", "fold"]))
+    rows = folds.select("model", "treatment", F.lit("fold").alias("statistic"), F.col("fold").cast("int"), *S.METRICS)
+    for name, statistic in (("mean", F.avg), ("std", F.stddev_samp)):
+        over = folds.groupBy("model", "treatment").agg(*[statistic(m).alias(m) for m in S.METRICS])
+        rows = rows.unionByName(over.withColumns({"statistic": F.lit(name), "fold": F.lit(None).cast("int")}))
+    return rows
 
 
 def cross_validate_smote(spark: SparkSession, data_dir: str, model: str = "RF", treatment: str = "flag_only",
-                         k: int = 5, settings: ML.ModelSettings = ML.ModelSettings(), split: DataFrame | None = None) -> DataFrame:
+                         k: int = 5, settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
     """Cross-validation with synthetic minority rows added to each fold's training part only."""
-    return cross_validate(spark, data_dir, model, treatment, k, settings, smote=True, split=split)
+    return cross_validate(spark, data_dir, model, treatment, k, settings, smote=True)
 
 
-COMPARISON_COLUMNS = ["model", "treatment", "imbalance_strategy"] + [f"{s}_{m}" for m in S.METRICS for s in ("mean", "std")]
+def fit_all(spark: SparkSession, data_dir: str, model: str, settings: ML.ModelSettings) -> tuple[ML.FittedModel, list[Term]]:
+    """A named model on all valid rows, and the encoder's terms."""
+    rows = labelled_featured(spark, data_dir)
+    terms = unscaled(fit_encoder(rows, "base"))
+    encoded = cut_lineage(encode_rows(rows, terms, KEEP))
+    fit = ML.Fit(ML.model_spec(model), F.lit(True), tuple(range(len(terms))))
+    return ML.fit_models(encoded, [fit], [t.position for t in terms if t.kind == "scaled"], settings)[0], terms
 
 
-def grid_scores(spark: SparkSession, data_dir: str, treatments=feat.TREATMENTS, models=ML.CATALOGUE, k: int = 5,
-                settings: ML.ModelSettings = GRID_SETTINGS, split: DataFrame | None = None) -> DataFrame:
-    """Out-of-fold scores of every model under every treatment, written once to the checkpoint
-    folder: (model, treatment, Employee_ID, fold, label, score).
+def fit_logistic(spark: SparkSession, data_dir: str, balanced: bool = False) -> DataFrame:
+    """L2-regularised logistic regression on all encoded valid rows: intercept and coefficients."""
+    model, terms = fit_all(spark, data_dir, "LR_balanced" if balanced else "LR", ML.ModelSettings())
+    rows = [(-1, "intercept", float(model.linear["intercept"]))]
+    rows += [(t.position, t.feature, float(c)) for t, c in zip(terms, model.linear["coefficients"], strict=True)]
+    return spark.createDataFrame(rows, "position int, feature string, coefficient double")
 
-    The folds of all treatments are prepared concurrently, then every (treatment, fold, model) fit
-    runs in one pool of concurrent Spark jobs, so the cluster is never left waiting on the slowest
-    model of one treatment."""
-    from concurrent.futures import ThreadPoolExecutor
 
-    split = split if split is not None else split_rows(spark, data_dir)
+def feature_importances(spark: SparkSession, data_dir: str, model: str, settings: ML.ModelSettings) -> DataFrame:
+    fitted, terms = fit_all(spark, data_dir, model, settings)
+    rows = [(t.position, t.feature, v) for t, v in zip(terms, fitted.importances(len(terms)), strict=True)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
 
-    def prepare(t):
-        train, _ = training_rows(spark, data_dir, t, k, split=split)
-        return [(t, fd) for fd in ML.prepare_folds(train, _variant(t), KEEP, k)]
 
-    with ThreadPoolExecutor(max_workers=len(treatments)) as pool:
-        prepared = [item for part in pool.map(prepare, treatments) for item in part]
+def fit_random_forest(spark: SparkSession, data_dir: str, balanced: bool = False,
+                      settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
+    """A random forest on all encoded valid rows: its feature importances."""
+    return feature_importances(spark, data_dir, "RF_balanced" if balanced else "RF", settings)
 
-    def run(job):
-        t, fd, spec = job
-        model = ML.fit(fd.train, spec, settings)
-        return ML.score(model, fd.valid, KEEP).select(
-            F.lit(spec.name).alias("model"), F.lit(t).alias("treatment"), *KEEP, F.lit(fd.fold).alias("fold"), "score")
 
-    jobs = [(t, fd, spec) for t, fd in prepared for spec in models]
-    with ThreadPoolExecutor(max_workers=max(1, settings.parallel_fits)) as pool:
-        parts = list(pool.map(run, jobs))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return cut_lineage(out)
+def fit_gradient_boosting(spark: SparkSession, data_dir: str, settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
+    """Gradient-boosted trees on all encoded valid rows: their feature importances."""
+    return feature_importances(spark, data_dir, "GB", settings)
 
 
-def experiment_grid(spark: SparkSession, data_dir: str, k: int = 5, settings: ML.ModelSettings = GRID_SETTINGS,
-                    with_smote: bool = True) -> DataFrame:
-    """Cross-validated comparison of every model under every anomaly treatment, labelled by
-    imbalance strategy, plus SMOTE on the unweighted form of the best flag-only model."""
-    scores = grid_scores(spark, data_dir, k=k, settings=settings)
-    _, summary = _per_fold_and_summary(scores, ["model", "treatment"])
-    strategies = spark.createDataFrame([(m.name, m.imbalance_strategy) for m in ML.CATALOGUE],
-                                       "model string, imbalance_strategy string")
-    table = summary.join(strategies, "model").select(*COMPARISON_COLUMNS)
-    if with_smote:
-        best = table.filter(F.col("treatment") == "flag_only").orderBy(F.desc("mean_pr_auc"), "model").first()["model"]
-        cv = cross_validate_smote(spark, data_dir, ML.unweighted(ML.model_spec(best)).name, "flag_only", k, settings)
-        row = _summary_row(cv, "SMOTE")
-        table = table.unionByName(row)
-    return table
+def fit_weighted_boosting(spark: SparkSession, data_dir: str, positive_weight: bool = True,
+                          settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
+    """Second-order boosted trees with row and column sampling and an optional weight on positive
+    rows: their feature importances."""
+    return feature_importances(spark, data_dir, "XGB_balanced" if positive_weight else "XGB", settings)
 
 
-def _summary_row(cv: DataFrame, strategy: str) -> DataFrame:
-    mean = cv.filter(F.col("statistic") == "mean")
-    std = cv.filter(F.col("statistic") == "std")
-    joined = mean.alias("m").join(std.alias("s"), ["model", "treatment"])
-    cols = [F.col("model"), F.col("treatment"), F.lit(strategy).alias("imbalance_strategy")]
-    for m in S.METRICS:
-        cols += [F.col(f"m.{m}").alias(f"mean_{m}"), F.col(f"s.{m}").alias(f"std_{m}")]
-    return joined.select(*cols)
+def fitted_model_score(spark: SparkSession, data_dir: str, model: str = "LR_balanced", treatment: str = "flag_only",
+                       settings: ML.ModelSettings = ML.ModelSettings()) -> DataFrame:
+    """Fits a named model behind the encoder on the treated training rows and scores every valid
+    row: probability of leaving and class at 0.5 (score >= 0.5)."""
+    data = encoded_split(split_rows(spark, data_dir))
+    scores = fit_on(data, Config(model, treatment), settings).score(data.rows, [*KEEP, "split"])
+    return scores.select("Employee_ID", "split", F.col("label").cast("int").alias("label"),
+                         F.col("score").alias("attrition_probability"), (F.col("score") >= 0.5).cast("int").alias("predicted_class"))
 
 
 def smote(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The valid rows encoded by the base encoder (rows with a null feature left out) plus the
     synthetic minority rows that balance the classes."""
-    from ..operators.encoding import encode_wide
-    from ..operators.smote import smote as add_synthetic
-
     rows = labelled_featured(spark, data_dir)
     terms = fit_encoder(rows, "base")
     encoded = encode_wide(rows, terms, KEEP).filter(F.forall("features", lambda x: x.isNotNull()))
     return add_synthetic(encoded, "label", "Employee_ID", seed=seed)
 
 
-def _scorecard_from(model, terms, name: str, threshold: float):
-    from ..operators.scorecard import Scorecard, Term
-
-    coef = model.coefficients.toArray()
-    fitted = tuple(Term(t.position, t.feature, t.source, t.kind, t.levels, t.center, t.scale, float(c))
-                   for t, c in zip(terms, coef))
-    return Scorecard(name, 0, float(model.intercept), float(threshold), fitted)
+def scorecard_of(model: ML.FittedModel, data: Encoded, config: Config, threshold: float) -> Scorecard:
+    """A fitted logistic regression as a scorecard."""
+    used, terms = data.positions(config.variant), []
+    for p in used:
+        term, (weight, center, scale) = data.terms[p], (float(model.linear[c][p]) for c in ("coefficients", "center", "scale"))
+        terms.append(replace(term, position=len(terms), coefficient=weight, **({"center": center, "scale": scale} if term.kind == "scaled" else {})))
+    return Scorecard(f"{config.label}/{config.treatment}", 0, float(model.linear["intercept"]), float(threshold), tuple(terms))
 
 
-def train_and_select(spark: SparkSession, data_dir: str, k: int = 5, settings: ML.ModelSettings = GRID_SETTINGS,
+def train_and_select(spark: SparkSession, data_dir: str, k: int = 5, settings: ML.ModelSettings = ML.ModelSettings(),
                      out_dir: str | None = None) -> DataFrame:
-    """The whole training job: validate, build features, split, cross-validate every model under
-    every treatment plus SMOTE and the reduced-feature sensitivity run, pick the simplest model
-    within 0.01 PR-AUC of the best, choose its F1-optimal threshold on its own out-of-fold scores,
-    refit it on all treated training rows, evaluate it on the untouched test rows and save the
-    results (and, for a linear winner, its scorecard and attribution baseline).
-
-    Returns the comparison table with the winner marked and its threshold and test metrics."""
-    from ..session import run_folder
-    from ..sources import scorecard_store
-    from ..sources.tables import table_path
-    from ..sources.validated import load_validated
-    from ..operators.scorecard import fit_baselines
+    """The whole training job.
+
+    Validates, builds features, splits, cross-validates every model under every treatment, with
+    synthetic minority rows and with the reduced features, picks the simplest model within 0.01 PR-AUC
+    of the best, chooses its F1-optimal threshold on its own out-of-fold scores, refits it on all its
+    training rows, evaluates it once on the untouched test rows, and saves model and results. A job
+    that was stopped goes on where it was: scores that are in the ledger are not computed again.
 
+    Returns the comparison table with the winner marked and its threshold and test metrics.
+    """
     folder = run_folder(spark, "training", out_dir)
     load_validated(spark, table_path(data_dir, "employees"), EMPLOYEES, folder + "/validated")
     split = split_rows(spark, data_dir)
-    scores = grid_scores(spark, data_dir, k=k, settings=settings, split=split)
-    _, summary = _per_fold_and_summary(scores, ["model", "treatment"])
-    strategies = spark.createDataFrame([(m.name, m.imbalance_strategy) for m in ML.CATALOGUE],
-                                       "model string, imbalance_strategy string")
-    table = summary.join(strategies, "model").select(*COMPARISON_COLUMNS).withColumn("feature_set", F.lit("full"))
-    best_flag = table.filter(F.col("treatment") == "flag_only").orderBy(F.desc("mean_pr_auc"), "model").first()["model"]
-    smote_cv = cross_validate_smote(spark, data_dir, ML.unweighted(ML.model_spec(best_flag)).name, "flag_only", k,
-                                    settings, split=split)
-    table = table.unionByName(_summary_row(smote_cv, "SMOTE").withColumn("feature_set", F.lit("full")))
-    train, test = training_rows(spark, data_dir, "flag_only", k, split=split)
-    reduced_folds = ML.prepare_folds(train, "reduced", KEEP, k)
-    reduced = cut_lineage(ML.out_of_fold(reduced_folds, [ML.model_spec(best_flag)], settings, KEEP))
-    _, red_summary = _per_fold_and_summary(reduced.withColumn("treatment", F.lit("flag_only")), ["model", "treatment"])
-    table = table.unionByName(red_summary.join(strategies, "model").select(*COMPARISON_COLUMNS)
-                              .withColumn("feature_set", F.lit("reduced")))
-    table = cut_lineage(table)
-
-    full = table.filter(F.col("feature_set") == "full").withColumn(
-        "model_name", F.col("model")).withColumn("config_id", F.monotonically_increasing_id())
+    data, ledger = encoded_split(split, k), job_ledger(split, k, settings)
+    scores = out_of_fold(data, list(GRID), k, settings, ledger)
+    best = best_of(summarised(scores))
+    more = [Config(ML.unweighted(ML.model_spec(best)).name, smote=True), Config(best, feature_set="reduced")]
+    scores = scores.unionByName(out_of_fold(data, more, k, settings, ledger))
+    table = cut_lineage(summarised(scores))
+
+    full = table.where("feature_set = 'full'").withColumns({"model_name": F.col("model"), "config_id": F.monotonically_increasing_id()})
     winner = S.select_winner(full).first()
-    w_model, w_treatment = winner["model_name"], winner["treatment"]
-    smote_winner = w_model.endswith("_SMOTE")
-    spec = ML.unweighted(ML.model_spec(w_model[:-6])) if smote_winner else ML.model_spec(w_model)
-
-    if smote_winner:
-        w_train, _ = training_rows(spark, data_dir, w_treatment, k, split=split)
-        from ..operators.smote import smote_rows
-        folds = ML.prepare_folds(w_train, _variant(w_treatment), KEEP, k, resample=lambda df: smote_rows(df, "label"))
-        own = ML.out_of_fold(folds, [spec], settings, KEEP)
-    else:
-        own = scores.filter((F.col("model") == w_model) & (F.col("treatment") == w_treatment))
-    chosen = M.optimal_threshold(own.withColumn("g", F.lit(1)), ["g"], "f1").first()
-    threshold = float(chosen["optimal_threshold"]) if chosen else 0.5
-
-    w_train, w_test = training_rows(spark, data_dir, w_treatment, k, split=split)
-    terms = fit_encoder(w_train, _variant(w_treatment))
-    encoded = ML.encoded_rows(w_train, terms, KEEP)
-    if smote_winner:
-        from ..operators.smote import smote_rows
-        encoded = smote_rows(encoded, "label")
-    fitted = ML.fit(cut_lineage(encoded), spec, settings)
-    test_rows = feat.add_clamp(w_test) if w_treatment == "clamp_and_flag" else w_test
-    test_scores = cut_lineage(ML.score(fitted, ML.encoded_rows(test_rows, terms, KEEP), KEEP).withColumn("g", F.lit(1)))
-    ranking = M._auc_ap_from_curve(M.curve(test_scores, ["g"]), ["g"]).first()
-    at = {t: M.confusion(test_scores, ["g"], t).first() for t in (0.5, threshold)}
-    M.threshold_table(test_scores, ["g"]).drop("g").write.parquet(folder + "/test_threshold_sweep")
-    if spec.family == "LR":
-        card = _scorecard_from(fitted, terms, f"{w_model}/{w_treatment}", threshold)
-        scorecard_store.save(spark, card, fit_baselines(w_train, [card])[0], folder + "/scorecard")
-
-    selected = (F.col("model") == w_model) & (F.col("treatment") == w_treatment) & (F.col("feature_set") == "full")
-    result = table.select(
-        *table.columns, selected.alias("selected"),
-        F.when(selected, F.lit(threshold)).alias("threshold"),
-        F.when(selected, F.lit(ranking["average_precision"])).alias("test_pr_auc"),
-        F.when(selected, F.lit(ranking["roc_auc"])).alias("test_roc_auc"),
-        F.when(selected, F.lit(at[0.5]["f1"])).alias("test_f1_050"),
-        F.when(selected, F.lit(at[threshold]["f1"])).alias("test_f1_opt"),
-    )
+    config = next(c for c in [*GRID, *more] if (c.label, c.treatment, c.feature_set) == (winner["model_name"], winner["treatment"], "full"))
+    own = (F.col("model") == config.label) & (F.col("treatment") == config.treatment) & (F.col("feature_set") == "full")
+    threshold = float(M.optimal_threshold(scores.where(own), ["model"], "f1").first()["optimal_threshold"])
+
+    model = fit_on(data, config, settings)
+    tested = cut_lineage(model.score(data.rows.where("split = 'test'"), KEEP).withColumn("model", F.lit(config.label)))
+    ranking = M._auc_ap_from_curve(M.curve(tested, ["model"]), ["model"]).first()
+    at = {"050": M.confusion(tested, ["model"], 0.5).first(), "opt": M.confusion(tested, ["model"], threshold).first()}
+    M.threshold_table(tested, ["model"]).write.parquet(folder + "/test_threshold_sweep")
+    model_store.save(spark, model, data.terms, threshold, folder + "/model")
+    if model.linear is not None:
+        card = scorecard_of(model, data, config, threshold)
+        trained = feat.apply_treatment(split.where("split = 'train'"), config.treatment)
+        scorecard_store.save(spark, card, fit_baselines(trained, [card])[0], folder + "/scorecard")
+
+    found = {"threshold": threshold, "test_pr_auc": ranking["average_precision"], "test_roc_auc": ranking["roc_auc"]}
+    found |= {f"test_{m}_{name}": at[name][m] for name in at for m in ("f1", "precision", "recall", "tp", "fp", "fn", "tn")}
+    result = table.withColumn("selected", own).withColumns({c: F.when(own, F.lit(v)) for c, v in found.items()})
     result.write.parquet(folder + "/comparison")
+    publish(spark, folder)
     return spark.read.parquet(folder + "/comparison")

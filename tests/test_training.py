@@ -4,13 +4,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retainlab.sources.validated import read_valid_employees
+from retainlab.operators import joint_fits as J
 from retainlab.operators import models as ML
 from retainlab.operators.encoding import encode_wide, fit_encoder
-from retainlab.operators.smote import smote, smote_rows
+from retainlab.operators.smote import smote
 from retainlab.plans import training
+from retainlab.sources import model_store
+from retainlab.sources.ledger import Ledger
+from retainlab.sources.validated import read_valid_employees
+
+SMALL = ML.ModelSettings().smaller(trees=6, rounds=5)
+
 
-SMALL = ML.ModelSettings(lr_tol=1e-6, parallel_fits=4).smaller(trees=5, rounds=5)
+@pytest.fixture(scope="module")
+def data(spark, tiny):
+    return training.encoded_split(training.split_rows(spark, tiny))
 
 
 def _newton(X, y, w):
@@ -41,41 +49,156 @@ def test_logistic_matches_newton(spark, tiny, balanced):
     assert np.all(np.abs(mine - beta) <= 1e-3 * (1 + np.abs(beta)))
 
 
-def test_out_of_fold_scores_each_training_row_once(spark, tiny):
-    train, _ = training.training_rows(spark, tiny)
-    folds = ML.prepare_folds(train, "base", training.KEEP, 5)
-    complete = ML.encoded_rows(train, folds[0].terms, training.KEEP + ["fold"])
-    for fd in folds:
-        assert fd.valid.count() == complete.filter(F.col("fold") == fd.fold).count()
-        others = train.filter(F.col("fold") != fd.fold)
-        assert fd.train.count() == ML.encoded_rows(others, fd.terms, training.KEEP).count() > 0
-    scores = ML.out_of_fold(folds, [ML.model_spec("LR_balanced")], SMALL, training.KEEP)
-    assert scores.count() == sum(fd.valid.count() for fd in folds)
-    per_row = scores.groupBy("Employee_ID", "label").agg(F.countDistinct("fold").alias("folds"))
-    assert per_row.filter("folds > 1").count() <= train.groupBy("Employee_ID").count().filter("count > 1").count()
-    assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-
-
-def test_tree_models_give_probabilities(spark, tiny):
-    for name in ("RF_balanced", "GB", "XGB_balanced"):
-        out = training.fitted_model_score(spark, tiny, name, settings=SMALL)
-        bad = out.filter((F.col("attrition_probability") < 0) | (F.col("attrition_probability") > 1)).count()
-        assert bad == 0
-        assert out.filter("predicted_class = 1").count() == out.filter("attrition_probability >= 0.5").count()
-
-
-def test_trees_find_a_planted_signal(spark):
-    # a made-up table where the label is exactly the sign of the first feature
+def test_out_of_fold_scores_each_training_row_once(spark, data, tmp_path):
+    configs = [training.Config("LR_balanced"), training.Config("RF", "exclude"), training.Config("GB", smote=True)]
+    scores = training.out_of_fold(data, configs, 5, SMALL, Ledger(spark, str(tmp_path))).toPandas()
+    for config in configs:
+        own = scores[(scores.model == config.label) & (scores.treatment == config.treatment)]
+        held = data.rows.where(F.col(config.fold).isNotNull()).select(F.col(config.fold).alias("fold"), "Employee_ID").toPandas()
+        assert sorted(zip(own.fold, own.Employee_ID)) == sorted(zip(held.fold, held.Employee_ID))
+        assert own.score.dropna().between(0, 1).all() and own.score.notna().mean() > 0.9
+    assert set(scores[scores.model == "GB_SMOTE"].imbalance_strategy) == {"SMOTE"}
+
+
+def test_a_stopped_comparison_goes_on(spark, data, tmp_path, monkeypatch):
+    configs, ledger = [training.Config("LR"), training.Config("GB")], Ledger(spark, str(tmp_path / "stopped"))
+    whole = training.out_of_fold(data, configs, 3, SMALL, Ledger(spark, str(tmp_path / "whole")))
+    fit_models, fitted = ML.fit_models, []
+
+    def stops(rows, fits, *rest):
+        fitted.append(len(fits))
+        if fits[0].spec.family == "GB" and len(fitted) == 2:
+            raise RuntimeError("stopped")
+        return fit_models(rows, fits, *rest)
+
+    monkeypatch.setattr(ML, "fit_models", stops)
+    with pytest.raises(RuntimeError):
+        training.out_of_fold(data, configs, 3, SMALL, ledger)
+    again = training.out_of_fold(data, configs, 3, SMALL, ledger)
+    assert fitted == [3, 3, 3]
+    a, b = (training.summarised(t).orderBy("model").toPandas() for t in (whole, again))
+    assert a.equals(b) and len(a) == 2
+
+
+def test_every_model_scores_every_row(spark, tiny):
+    n = read_valid_employees(spark, tiny).count()
+    for name, treatment in (("RF_balanced", "exclude"), ("GB", "clamp_and_flag"), ("XGB_balanced", "flag_only"), ("LR", "exclude")):
+        out = training.fitted_model_score(spark, tiny, name, treatment, SMALL).toPandas()
+        known = out.dropna(subset="attrition_probability")
+        assert len(out) == n and len(known) > 0.9 * n and known.attrition_probability.between(0, 1).all()
+        assert (known.predicted_class == (known.attrition_probability >= 0.5)).all()
+
+
+def made_rows(spark, n=400, n_fits=1):
+    """A made-up table whose label follows the first feature; each feature has 20 equally frequent
+    values."""
     rng = np.random.default_rng(0)
-    rows = [(int(i), int(x[0] > 0), [float(v) for v in x]) for i, x in enumerate(rng.standard_normal((400, 4)))]
-    from pyspark.ml.functions import array_to_vector
-
-    df = spark.createDataFrame(rows, "Employee_ID long, label int, features array<double>")
-    vec = df.withColumn("features", array_to_vector("features"))
-    model = ML.fit(vec, ML.model_spec("RF"), SMALL)
-    scored = ML.score(model, vec, ["label"])
-    acc = scored.select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
-    assert acc > 0.9
+    x = np.column_stack([rng.permutation(np.arange(n) % 20) for _ in range(4)]).astype(float)
+    y = (x[:, 0] + rng.normal(0, 4, n) > 10).astype(int)
+    rows = [(i, int(y[i]), x[i].tolist(), [float((i + f) % 3 > 0) * (1 + f) for f in range(n_fits)]) for i in range(n)]
+    return x, y, spark.createDataFrame(rows, "key long, label int, features array<double>, weights array<double>")
+
+
+def boosted_plainly(x, y, w, rounds, rate, depth, penalty, least):
+    """Second-order boosting by trying every split of every node."""
+    share = (w * y).sum() / w.sum()
+    z = np.full(len(y), np.log(share / (1 - share)))
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-z))
+        g, h = w * (p - y), w * p * (1 - p)
+        score = lambda m: g[m].sum() ** 2 / (h[m].sum() + penalty)
+
+        def grow(rows, below, step):
+            best = max(
+                ((score(rows & low) + score(rows & ~low) - score(rows), -f, -cut)
+                 for f in range(x.shape[1]) for cut in np.unique(x[:, f])[:-1]
+                 for low in [x[:, f] <= cut] if min(h[rows & low].sum(), h[rows & ~low].sum()) >= least),
+                default=(0, 0, 0),
+            )
+            if below == 0 or best[0] <= 1e-9:
+                step[rows] = -rate * g[rows].sum() / (h[rows].sum() + penalty)
+                return
+            low = x[:, -best[1]] <= -best[2]
+            grow(rows & low, below - 1, step)
+            grow(rows & ~low, below - 1, step)
+
+        step = np.zeros(len(y))
+        grow(np.ones(len(y), bool), depth, step)
+        z = z + step
+    return 1 / (1 + np.exp(-z))
+
+
+def test_boosted_trees_equal_a_plain_version(spark):
+    x, y, rows = made_rows(spark, n_fits=2)
+    fit = J.Boosting(rounds=4, rate=0.3, depth=3, row_share=1.0, least_rows=0, least_curvature=1.0, penalty=1.0, second_order=True)
+    models = J.boost(rows, [fit, fit], np.ones((2, 4), bool), J.cut_points(rows)).toPandas()
+    for f in range(2):
+        w = ((np.arange(len(y)) + f) % 3 > 0) * (1.0 + f)
+        got = {r.key: r.score for r in J.score_trees(rows, models[models.fit == f], ["key"]).collect()}
+        assert np.allclose([got[i] for i in range(len(y))], boosted_plainly(x, y, w, 4, 0.3, 3, 1.0, 1.0))
+
+
+def test_spread_rows_give_the_same_trees(spark):
+    _, _, rows = made_rows(spark, n_fits=3)
+    fits = [J.Boosting(rounds=4, depth=2), J.Boosting(rounds=3, feature_share=0.5, penalty=1, second_order=True), J.Boosting(rounds=4, depth=3)]
+    cuts, features = J.cut_points(rows), np.ones((3, 4), bool)
+    held, spread = (J.boost(rows.repartition(3), fits, features, cuts, task_rows=n).orderBy("fit").toPandas() for n in (1000, 100))
+    for a, b in zip(held.itertuples(), spread.itertuples(), strict=True):
+        x = np.random.default_rng(1).integers(0, 20, (200, 4)).astype(float)
+        assert np.allclose(J.tree_scores(held[held.fit == a.fit], x), J.tree_scores(spread[spread.fit == b.fit], x))
+
+
+def test_forests_find_a_planted_signal(spark):
+    x, y, rows = made_rows(spark)
+    forest = J.grow_forests(rows, [J.Forest(trees=40, groups=4)], np.ones((1, 4), bool), J.cut_points(rows)).toPandas()
+    assert sum(map(len, forest.roots)) == 40
+    found = J.tree_scores(forest, x)
+    outside = np.arange(len(y)) % 3 == 0
+    assert ((found >= 0.5) == y)[outside].mean() > 0.75
+    gains = np.sum([np.bincount(p.feature, p.gain, 4) for p in forest.itertuples()], axis=0)
+    assert gains.argmax() == 0
+    for part in forest.itertuples():
+        left, value = np.array(part.left), np.array(part.value)
+        assert ((value >= 0) & (value <= 1)).all() and (left >= np.arange(len(left))).all()
+
+
+@pytest.mark.parametrize("name", ["RF", "XGB", "LR_balanced"])
+def test_a_saved_model_scores_alike_in_a_new_session(spark, data, tmp_path, name):
+    model = training.fit_on(data, training.Config(name), SMALL)
+    model_store.save(spark, model, data.terms, 0.4, str(tmp_path))
+    again, terms, threshold = model_store.load(spark.newSession(), str(tmp_path))
+    a, b = (m.score(data.rows, ["key"]).orderBy("key", "score").toPandas() for m in (model, again))
+    assert a.equals(b) and terms == data.terms and threshold == 0.4
+
+
+@pytest.mark.parametrize("job", [training.fit_random_forest, training.fit_gradient_boosting, training.fit_weighted_boosting])
+def test_importances_are_shares(spark, tiny, job):
+    shares = [r.importance for r in job(spark, tiny, settings=SMALL).collect()]
+    assert sum(shares) == pytest.approx(1) and min(shares) >= 0
+
+
+def test_cross_validation_summarises_its_folds(spark, tiny):
+    table = training.cross_validate(spark, tiny, "LR", "exclude").toPandas()
+    folds = table[table.statistic == "fold"]
+    assert sorted(folds.fold) == [0, 1, 2, 3, 4]
+    for metric in ("pr_auc", "roc_auc", "f1", "precision", "recall"):
+        assert table[table.statistic == "mean"][metric].item() == pytest.approx(folds[metric].mean())
+        assert table[table.statistic == "std"][metric].item() == pytest.approx(folds[metric].std())
+
+
+def test_training_job_picks_one_winner(spark, tiny, tmp_path):
+    from retainlab.sources.published import published_run, read_published
+
+    table = training.train_and_select(spark, tiny, k=3, settings=SMALL, out_dir=str(tmp_path)).toPandas()
+    winner = table[table.selected]
+    assert len(table) == 23 and len(winner) == 1 and 0 < winner.threshold.item() < 1
+    assert winner[["test_tp_opt", "test_fp_opt", "test_fn_opt", "test_tn_opt"]].sum(axis=1).item() > 0
+    job = f"{tmp_path}/training"
+    assert read_published(spark, job, "comparison").count() == 23
+    model, terms, threshold = model_store.load(spark, published_run(spark, job) + "/model")
+    assert threshold == winner.threshold.item() and winner.model.item().startswith(model.spec.name) and terms
+    grid = training.experiment_grid(spark, tiny, k=3, settings=SMALL).toPandas()
+    assert len(grid) == 22 and set(grid.treatment) == {"flag_only", "clamp_and_flag", "exclude"}
 
 
 def test_smote_neighbours_are_exact(spark, tiny):
@@ -108,37 +231,8 @@ def test_smote_copies_and_counts(spark):
     assert len(syn) == 6 and all(r.label == 1 for r in syn)
 
 
-def test_smote_never_touches_validation_rows(spark, tiny):
-    train, _ = training.training_rows(spark, tiny)
-    plain = ML.prepare_folds(train, "base", training.KEEP, 5)
-    resampled = ML.prepare_folds(train, "base", training.KEEP, 5, resample=lambda d: smote_rows(d, "label"))
-    for a, b in zip(plain, resampled):
-        assert a.valid.count() == b.valid.count()
-        assert b.train.count() > a.train.count()
-        assert b.valid.filter(F.col("Employee_ID").isNull()).count() == 0
-
-
-def test_every_row_is_scored(spark, tiny):
-    train, _ = training.training_rows(spark, tiny, "flag_only")
-    scores = training.oof_scores(spark, tiny)
-    assert scores.count() == train.count()
-    valid = read_valid_employees(spark, tiny)
-    assert training.fitted_model_score(spark, tiny).count() == valid.count()
-
-
-def test_a_row_with_a_gap_keeps_a_null_score(spark, tiny):
-    # The missing age is made up for the test.
-    train, _ = training.training_rows(spark, tiny, "flag_only")
-    first = train.orderBy("Employee_ID").first()["Employee_ID"]
-    gap = F.when(F.col("Employee_ID") == first, F.lit(None)).otherwise(F.col("Age"))
-    rows = train.withColumn("Age", gap)
-    folds = ML.prepare_folds(rows, "base", training.KEEP, 5)
-    scores = ML.out_of_fold(folds, [ML.model_spec("LR")], training.GRID_SETTINGS, training.KEEP)
-    assert scores.count() == train.count()
-    assert {r.Employee_ID for r in scores.filter("score IS NULL").collect()} >= {first}
-
-
-@pytest.mark.parametrize("job", ["fitted_model_score", "oof_scores", "cross_validate", "cross_validate_smote"])
-def test_single_models_are_as_large_as_the_fitted_ones(job):
+@pytest.mark.parametrize("job", ["fitted_model_score", "oof_scores", "cross_validate", "cross_validate_smote", "experiment_grid", "train_and_select"])
+def test_every_job_uses_the_full_model_sizes(job):
     full = inspect.signature(training.fit_random_forest).parameters["settings"].default
-    assert inspect.signature(getattr(training, job)).parameters["settings"].default == full
+    assert inspect.signature(getattr(training, job)).parameters["settings"].default == full == ML.ModelSettings()
+    assert (full.forest.trees, full.gradient.rounds, full.weighted.rounds) == (300, 300, 300)
