@@ -1,13 +1,16 @@
 """Jobs that write tables: result round-trips, saving and reloading a scorecard, the dashboard
 refresh and the explanation tables.
 
-Every run writes into a new run folder under the shared folder (or ``out_dir``), so a rerun
-replaces what readers see without deleting anything a previous run made.
+Every run writes into a new folder and publishes it when all its tables are written, so a rerun
+replaces what readers see (``sources.published.read_published``) without touching what an earlier
+run made, and a run that fails changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import explain as X
@@ -15,6 +18,7 @@ from ..operators import scorecard as SC
 from ..operators import segments as seg
 from ..session import run_folder
 from ..sources import results, scorecard_store
+from ..sources.published import publish
 from ..sources.tables import read_table, table_path
 from ..sources.validated import load_validated
 from ..spec import DEFAULT_SCORECARD, EMPLOYEES
@@ -24,7 +28,10 @@ from . import evaluation, explanation
 def result_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The cross-validation summary written as CSV and as JSON lines and read back from CSV."""
     summary = evaluation.cv_summary(spark, data_dir)
-    return results.roundtrip(summary, run_folder(spark, "result_roundtrip", out_dir))
+    folder = run_folder(spark, "result_roundtrip", out_dir)
+    back = results.roundtrip(summary, folder)
+    publish(spark, folder)
+    return back
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, scorecard: str = DEFAULT_SCORECARD,
@@ -45,13 +52,18 @@ def model_roundtrip(spark: SparkSession, data_dir: str, scorecard: str = DEFAULT
 
 
 def _write_all(tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Writes each table under ``folder`` and returns (table_name, rows) counted from what was written."""
+    """Writes the tables under ``folder`` at the same time, publishes them and returns (table_name,
+    rows), counted while writing."""
     spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name, df in tables.items():
-        path = f"{folder}/{name}"
-        df.write.parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, seen = item[0], Observation()
+        item[1].observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/{name}")
+        return name, seen.get["rows"]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(write, tables.items()))
+    publish(spark, folder)
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

@@ -11,6 +11,9 @@ from ..functions.labels import outcome_label
 from ..operators import encoding as E
 from ..operators import features as feat
 from ..operators import sampling as smp
+from ..operators import versions
+from ..session import run_folder
+from ..sources.published import publish
 from ..sources.tables import read_employees, table_path
 from ..sources.validated import contract_checks, enforce_contract, load_validated as _load_validated
 from ..sources.validated import read_valid_employees
@@ -28,6 +31,27 @@ def load_validated(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 LOAD_VALIDATED_SQL = VALID_EMPLOYEES_SQL
 
 
+def current_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current record per employee, so that nobody counts twice or is in both training and test
+    data; older versions go to a history table beside the current one."""
+    current, history = versions.split_versions(read_valid_employees(spark, data_dir), "Employee_ID", "Years_at_Company")
+    folder = run_folder(spark, "current_employees", out_dir)
+    history.write.parquet(f"{folder}/history")
+    current.write.parquet(f"{folder}/current")
+    publish(spark, folder)
+    return spark.read.parquet(f"{folder}/current")
+
+
+_LATEST_FIRST = ", ".join(f"{c} DESC" for c in ["Years_at_Company", *[c for c in EMPLOYEES.names if c != "Years_at_Company"]])
+CURRENT_EMPLOYEES_SQL = f"""
+WITH valid AS ({VALID_EMPLOYEES_SQL}),
+counted AS (SELECT *, COUNT(*) AS same FROM valid GROUP BY ALL)
+SELECT * EXCLUDE (same), SUM(same) OVER (PARTITION BY Employee_ID)::BIGINT AS copies,
+       COUNT(*) OVER (PARTITION BY Employee_ID) AS versions
+FROM counted QUALIFY ROW_NUMBER() OVER (PARTITION BY Employee_ID ORDER BY {_LATEST_FIRST}) = 1
+"""
+
+
 def schema_contract(spark: SparkSession, data_dir: str, expected_rows: int | None = None,
                     enforce: bool = False) -> DataFrame:
     """One row per contract check of the employee table as stored; with ``enforce``, raises on

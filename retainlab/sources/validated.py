@@ -35,14 +35,15 @@ def valid_rows(df: DataFrame, spec: TableSpec = EMPLOYEES) -> DataFrame:
     return df.filter(valid_condition(spec)).select(*spec.names)
 
 
-def with_reason(df: DataFrame, spec: TableSpec = EMPLOYEES) -> DataFrame:
-    """Adds ``reason``: null for a valid row, else 'null' if a column is null, else 'target'."""
+def with_reason(df: DataFrame, spec: TableSpec = EMPLOYEES, keep: list[str] | None = None) -> DataFrame:
+    """The table's columns, those in ``keep`` and ``reason``: null for a valid row, else 'null' if a
+    column is null, else 'target'."""
     reason = (
         F.when(_any_null(spec.names), F.lit("null"))
         .when(~F.col(spec.target).isin(spec.positive, spec.negative), F.lit("target"))
         .otherwise(F.lit(None).cast("string"))
     )
-    return df.select(*spec.names, reason.alias("reason"))
+    return df.select(*spec.names, *(keep or []), reason.alias("reason"))
 
 
 def load_validated(
@@ -56,15 +57,18 @@ def load_validated(
     """
     from .tables import read_declared
 
-    raw = read_declared(spark, path, spec.schema())
-    tagged = with_reason(raw, spec).withColumn(
-        "status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
-    )
+    return set_aside(with_reason(read_declared(spark, path, spec.schema()), spec), spec, out_dir)
+
+
+def set_aside(rows: DataFrame, spec: TableSpec, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, str]:
+    """Writes rows without a ``reason`` as validated and the others as quarantined."""
+    spark = rows.sparkSession
+    tagged = rows.withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
     folder = run_folder(spark, "load_validated", out_dir)
     tagged.write.partitionBy("status").parquet(folder)
     back = spark.read.schema(tagged.schema).parquet(folder)
     validated = back.filter(F.col("status") == "valid").select(*spec.names)
-    quarantined = back.filter(F.col("status") == "quarantine").select(*spec.names, "reason")
+    quarantined = back.filter(F.col("status") == "quarantine").drop("status")
     return validated, quarantined, folder
 
 
