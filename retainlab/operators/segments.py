@@ -214,25 +214,32 @@ def histogram(df: DataFrame, column: str = "Average_Hours_Worked_Per_Week", nbin
     )
 
 
-def _box_groups(df: DataFrame, column: str, target: str) -> DataFrame:
-    """Each row under its two groupings, by outcome and by department and outcome, from one scan.
-    The four projected columns are written to the checkpoint folder, because the quartile pass
-    and the fence pass both read them."""
-    both = F.array(
+BOX_KEYS = ["grouping", "department", "attrition"]
+
+
+def _box_groups() -> Column:
+    """A row's two groupings: by outcome, and by department and outcome."""
+    return F.explode(F.array(
         F.struct(F.lit("Attrition").alias("grouping"), F.lit(None).cast("string").alias("department")),
         F.struct(F.lit("Department,Attrition").alias("grouping"), F.col("Department").alias("department")),
-    )
-    rows = df.select(F.col(target).alias("attrition"), F.col(column).cast("double").alias("v"), F.col("Employee_ID"),
-                     F.explode(both).alias("g"))
-    return cut_lineage(rows.select("g.grouping", "g.department", "attrition", "v", "Employee_ID"))
+    ))
+
+
+def _box_counts(df: DataFrame, column: str, target: str) -> DataFrame:
+    """Rows per grouping and value, counted in one scan before they go to both groupings. Written to
+    the checkpoint folder, because quartiles and whiskers both read them."""
+    counts = df.groupBy("Department", F.col(target).alias("attrition"), F.col(column).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
+    return cut_lineage(counts.select(_box_groups().alias("g"), "attrition", "v", "c").select("g.*", "attrition", "v", "c"))
 
 
 def _quartiles(rows: DataFrame, keys: list[str], slices: int = 1024) -> DataFrame:
-    """``n``, ``q1``, ``median`` and ``q3`` of ``v`` per group, interpolated at (n - 1) q.
+    """``n``, ``q1``, ``median`` and ``q3`` of ``v`` per group, interpolated at (n - 1) q. ``c`` says how
+    many times a value counts.
 
-    Rows are counted per value, and running totals are taken inside slices of each group's range
+    Running totals per value are taken inside slices of each group's range
     of values, so no task holds a whole group."""
-    counts = cut_lineage(rows.filter(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
+    counts = cut_lineage(rows.filter(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.sum("c").alias("c")))
     own = [F.coalesce(F.col(k), F.lit("")) for k in keys] + [F.col(k).isNull() for k in keys]
     tagged = counts.withColumn("_g", F.xxhash64(*own))
     spans = tagged.groupBy("_g").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"), F.sum("c").alias("n"))
@@ -265,7 +272,8 @@ def _with_fences(quartiles: DataFrame) -> DataFrame:
 
 
 def _box_from_quartiles(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
-    keys = ["grouping", "department", "attrition"]
+    """Fences, whiskers and outliers per group; ``rows`` are values with their number ``c``."""
+    keys = BOX_KEYS
     stats = ["n", "q1", "median", "q3", "lower_fence", "upper_fence"]
     fenced = _with_fences(quartiles).select(*[F.col(k).alias(f"_{k}") for k in keys], *stats)
     # The fence table has one row per group. eqNullSafe keeps the null department of the
@@ -276,30 +284,43 @@ def _box_from_quartiles(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
     return joined.groupBy(*keys, *stats).agg(
         F.min(F.when(F.col("v") >= F.col("lower_fence"), F.col("v"))).alias("whisker_low"),
         F.max(F.when(F.col("v") <= F.col("upper_fence"), F.col("v"))).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"),
+        F.coalesce(F.sum(F.when(~inside, F.col("c"))), F.lit(0)).alias("outliers"),
     )
 
 
 def box_stats(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition") -> DataFrame:
     """Exact quartiles (linear interpolation), 1.5 IQR fences, whiskers and outlier counts, per
     outcome and per department and outcome."""
-    rows = _box_groups(df, column, target)
-    return _box_from_quartiles(rows, _quartiles(rows, ["grouping", "department", "attrition"]))
+    counts = _box_counts(df, column, target)
+    return _box_from_quartiles(counts, _quartiles(counts, BOX_KEYS))
+
 
+def approx_box_stats(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition", sketch_size: int = 16_384) -> DataFrame:
+    """As box_stats with approximate quartiles: within 0.001 in level, and exact for groups of up to
+    ``sketch_size`` rows.
 
-def approx_box_stats(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition",
-                     decimals: int = 9) -> DataFrame:
-    """As box_stats over values rounded to ``decimals`` places, which bounds the distinct values that
-    are counted; groups of every size take the same path."""
-    return box_stats(df.withColumn(column, F.round(F.col(column).cast("double"), decimals)), column, target)
+    One quantile sketch per department and outcome is built where the rows are and merged, so large
+    groups are not shuffled. Small groups need interpolation between neighbouring values, which a
+    sketch can't give; their few rows are aggregated as they are.
+    """
+    rows = df.select("Department", F.col(target).alias("attrition"), F.col(column).cast("double").alias("v")).where("v is not null")
+    size, levels = F.lit(sketch_size), [0.25, 0.5, 0.75]
+    sketches = rows.groupBy("Department", "attrition").agg(F.kll_sketch_agg_double("v", size).alias("s"), F.count(F.lit(1)).alias("n"))
+    merged = cut_lineage(sketches.select(_box_groups().alias("g"), "attrition", "s", "n").groupBy("g.grouping", "g.department", "attrition").agg(
+        F.kll_merge_agg_double("s", size).alias("s"), F.sum("n").alias("n")))
+    both = rows.select(_box_groups().alias("g"), "attrition", "v").select("g.*", "attrition", "v", F.lit(1).alias("c"))
+    small = merged.where(F.col("n") <= size).select(*[F.col(k).alias(f"_{k}") for k in BOX_KEYS], "n")
+    exact = both.join(small, [both[k].eqNullSafe(small[f"_{k}"]) for k in BOX_KEYS]).groupBy(*BOX_KEYS, "n").agg(
+        F.percentile("v", levels).alias("q"))
+    sketched = merged.where(F.col("n") > size).select(*BOX_KEYS, "n", F.kll_sketch_get_quantile_double("s", F.lit(levels)).alias("q"))
+    found = exact.unionByName(sketched).select(*BOX_KEYS, "n", *[F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    return _box_from_quartiles(both, cut_lineage(found))
 
 
 def box_outliers(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition") -> DataFrame:
     """Rows beyond their outcome group's fences, with side 'low' or 'high'."""
     rows = cut_lineage(df.select("Employee_ID", F.col(target).alias("attrition"), F.col(column).cast("double").alias("value")))
-    q = rows.groupBy("attrition").agg(F.percentile(F.col("value"), [0.25, 0.75]).alias("_q")).select(
-        "attrition", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
-    )
+    q = _quartiles(rows.select("attrition", F.col("value").alias("v"), F.lit(1).alias("c")), ["attrition"])
     fenced = _with_fences(q).select("attrition", "lower_fence", "upper_fence")
     side = F.when(F.col("value") < F.col("lower_fence"), F.lit("low")).when(F.col("value") > F.col("upper_fence"), F.lit("high"))
     return rows.join(fenced, "attrition").select("Employee_ID", "attrition", "value", side.alias("side")).filter(

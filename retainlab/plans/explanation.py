@@ -271,6 +271,19 @@ def score_profiles_stream(spark: SparkSession, data_dir: str, scorecard: str = D
     return stream.output(spark, location)
 
 
+def score_profiles_window(spark: SparkSession, data_dir: str, scorecard: str = DEFAULT_SCORECARD,
+                          out_dir: str | None = None, source: str | None = None) -> DataFrame:
+    """Counts scored profiles per hour of submission and risk tier as a stream until everything that
+    has arrived is consumed. Rerunning resumes from the checkpoint."""
+    from ..streaming import profiles as stream
+
+    card, base, _ = _card_and_baseline(spark, data_dir, scorecard)
+    src = source or table_path(data_dir, "profiles")
+    location = stream.stream_location(spark, src, card.model_name, out_dir, "score_profiles_window")
+    stream.start_hourly_counts(spark, src, card, base, location).awaitTermination()
+    return stream.hourly_counts(spark, location)
+
+
 _SCALES_PRESENT = " + ".join(f"({c} IS NOT NULL)::INT" for c in (
     "Job_Satisfaction", "Work_Life_Balance", "Work_Environment_Satisfaction", "Relationship_with_Manager", "Job_Involvement"))
 _SCALES_SUM = " + ".join(f"COALESCE({c}, 0)" for c in (
@@ -299,3 +312,10 @@ SELECT tier.id AS profile_id, tier.prob AS attrition_probability, tier.risk_labe
        CASE WHEN tier.nulls > 0 THEN NULL ELSE tf.top END AS top_features
 FROM tier JOIN tf USING (rid), b
 """
+
+SCORE_PROFILES_WINDOW_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', submitted_at)) AS window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       risk_label, COUNT(*) AS profiles
+FROM ({SCORE_PROFILES_SQL}) JOIN (SELECT DISTINCT profile_id, submitted_at FROM profiles) USING (profile_id)
+GROUP BY ALL
+"""

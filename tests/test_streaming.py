@@ -4,9 +4,12 @@ from pyspark.sql import functions as F
 
 from retainlab.operators import explain as X
 from retainlab.plans import explanation
+from retainlab.sources.results import same_rows
 from retainlab.sources.tables import read_table
 from retainlab.streaming import profiles as stream
 
+from .oracle import assert_matches
+
 
 def test_restarts_neither_lose_nor_repeat(spark, sf, tmp_path):
     card, base, _ = explanation._card_and_baseline(spark, sf, "LR_balanced/clamp_and_flag")
@@ -42,3 +45,20 @@ def test_newest_first_delivery_loses_nothing(spark, tiny, tmp_path):
     got = stream.output(spark, loc)
     want = X.score_profiles(profiles, card, base, keep=("submitted_at", "received_at"))
     assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_hourly_counts_are_corrected_by_late_profiles(spark, tiny, tmp_path):
+    whole = explanation.score_profiles_window(spark, tiny, out_dir=str(tmp_path / "whole"))
+    assert_matches(whole, tiny, explanation.SCORE_PROFILES_WINDOW_SQL)
+    card, base, _ = explanation._card_and_baseline(spark, tiny, "LR_balanced/clamp_and_flag")
+    profiles = read_table(spark, tiny, "profiles")
+    src, loc = str(tmp_path / "incoming"), str(tmp_path / "state")
+    cuts = profiles.selectExpr("percentile_approx(received_at, array(0.3, 0.7)) AS t").first().t
+    late, middle = F.col("received_at") >= cuts[1], F.col("received_at") >= cuts[0]
+    seen = []
+    for name, part in (("a", late), ("b", middle), ("c", ~middle | (F.col("profile_id") % 4 == 0))):
+        profiles.filter(part).coalesce(1).write.parquet(f"{src}/{name}")
+        stream.start_hourly_counts(spark, f"{src}/*", card, base, loc, files_per_batch=1).awaitTermination()
+        seen.append(stream.hourly_counts(spark, loc).agg(F.sum("profiles")).first()[0])
+    assert seen == sorted(seen) and seen[0] < seen[-1] == profiles.select("profile_id").distinct().count()
+    assert same_rows(stream.hourly_counts(spark, loc), whole)
