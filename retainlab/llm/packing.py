@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TWO_SPACES = re.compile(r"\s\s")
 #: The pre-tokeniser pattern of byte-level BPE files: contractions, then letters, digits or other
 #: signs with the space before them, then white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED = 700_000
 
 
 def byte_signs() -> dict[str, int]:
@@ -39,44 +37,34 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Encoder(dict):
+class Encoder:
     """Token ids of texts as little-endian 32-bit bytes, by a byte-level BPE file of ``tokenizers``.
 
-    The pre-tokeniser always starts a new token at a single space between two other characters, so
-    a text without two white-space characters in a row is the concatenation of its space-led words.
-    Words are encoded once and remembered. A text that holds one of the file's special tokens is
-    encoded whole by ``tokenizers``, which gives the token its own id. The file's ids must follow
-    the order of its merges.
+    A text that holds one of the file's special tokens is encoded by ``tokenizers``, which gives the
+    token its own id and is loaded only then. The file's ids must follow the order of its merges.
     """
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         signs, special = byte_signs(), [t["content"] for t in spec["added_tokens"]]
         ranks = {bytes(map(signs.get, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        self.words = tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.whole = Tokenizer.from_file(path)
+        self.bpe = tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.path = path
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.plain(" " + word)
-        return ids
+    @cached_property
+    def whole(self):
+        from tokenizers import Tokenizer
 
-    def plain(self, text: str) -> bytes:
-        return array("I", self.words.encode_ordinary(text)).tobytes()
+        return Tokenizer.from_file(self.path)
 
     def encode(self, text: str) -> bytes:
         if self.special.search(text):
             return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
-        if TWO_SPACES.search(text):
-            return self.plain(text)
-        if len(self) > REMEMBERED:
-            self.clear()
-        first, *others = text.split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, others))
+        return array("I", self.bpe.encode_ordinary(text)).tobytes()
 
 
 def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -110,7 +98,7 @@ def pack_documents(
     sequence_tokens: int = 1024,
     end_id: int = 0,
     quadratic: float = 4096.0,
-    group_tokens: int = 2_000_000,
+    group_tokens: int = 500_000,
     with_ids: bool = False,
 ) -> DataFrame:
     """One row per piece of a document placed in a sequence.
