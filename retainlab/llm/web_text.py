@@ -22,7 +22,7 @@ from retainlab.session import cut_lineage
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-z][\w:-]*)([^>]*)>"
     r"|<[!?][^>]*>",
@@ -43,7 +43,11 @@ MARKS = frozenset(
     "contentinfo cookie cookies disqus footer login masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo promotion related search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Elements that are text themselves; their names say nothing about what is beside the article.
+#: Marks that leave no doubt, also on a paragraph.
+NEVER = frozenset("advert adverts advertisement advertising consent cookie cookies sponsored".split())
+#: Marks of what readers wrote.
+READERS = frozenset("comment comments disqus".split())
+#: Elements that are text themselves; few marks say that they are beside the article.
 TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
 
 
@@ -51,28 +55,31 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, bool]]:
     """Path and text of each text block of a page that is not beside the article, and whether it is a title.
 
     A form or a container with a marked name is beside the article unless it holds most of the
-    page's text and no title stands outside it.
+    page's text and no title stands outside it. Readers' comments can be longer than an article, so a
+    container named after them is beside it whenever there is text without any mark.
     """
     found = list(all_blocks(page))
-    held: dict[int, int] = defaultdict(int)
+    held: dict[tuple[int, bool], int] = defaultdict(int)
+    unmarked = any(not marks for _, _, _, marks in found)
     for _, text, _, marks in found:
         for mark in marks:
             held[mark] += len(text)
     most, around = sum(len(text) for _, text, _, _ in found) / 2, set()
     for mark in sorted(held):
-        if held[mark] > most and not any(title and around.issuperset(marks) for _, _, title, marks in found):
+        if held[mark] > most and not (mark[1] and unmarked) and not any(title and around.issuperset(marks) for _, _, title, marks in found):
             around.add(mark)
     return [(path, text, title) for path, text, title, marks in found if around.issuperset(marks)]
 
 
-def all_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool, tuple[int, ...]]]:
+def all_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool, tuple[tuple[int, bool], ...]]]:
     """Path and text of each text block outside navigation and the like, whether it is a title, and
-    the numbers of the forms and containers with marked names around it, outermost first."""
-    stack: list[tuple[str, str, tuple[int, ...] | None]] = []
+    the forms and marked elements around it, outermost first: their place, and whether they are named
+    after readers' comments."""
+    stack: list[tuple[str, str, tuple[tuple[int, bool], ...] | None]] = []
     parts: list[str] = []
     at, page = 0, page or ""
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, bool, tuple[int, ...]]]:
+    def block() -> Iterator[tuple[tuple[str, ...], str, bool, tuple[tuple[int, bool], ...]]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         marks = stack[-1][2] if stack else ()
@@ -106,13 +113,14 @@ def all_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool, t
         if tag == "hr":
             continue
         named = {k.lower(): a or b or c for k, a, b, c in NAME.findall(token[4] or token[7] or "")}
-        marked = not MARKS.isdisjoint(re.split(r"[\W_]+", " ".join(named.values()).lower()))
+        words = re.split(r"[\W_]+", " ".join(named.values()).lower())
+        marked = tag not in ("html", "body") and not (NEVER if tag in TEXTS else MARKS).isdisjoint(words)
         site_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)
         marks = stack[-1][2] if stack else ()
         if tag in ASIDE or site_header:
             marks = None
-        elif marks is not None and (tag == "form" or (marked and tag not in TEXTS and tag not in ("html", "body"))):
-            marks = (*marks, token.start())
+        elif marks is not None and (tag == "form" or marked):
+            marks = (*marks, (token.start(), not READERS.isdisjoint(words)))
         label = ".".join([tag, *sorted(re.sub(r"\d+", "#", named.get("class", "")).split())])
         stack.append((tag, label, marks))
     parts.append(page[at:])

@@ -73,6 +73,16 @@ def test_marked_names_and_forms_keep_the_article():
     assert web_text.text_at(comments, web_text.proposal(comments)[0]) == "Title\nShort"
 
 
+def test_custom_elements_marked_paragraphs_and_long_comments():
+    long = ("Long text. " * 30).strip()
+    icons = f"<body><div><svg-icon></svg-icon><h1>Title</h1><title-bar>Bar</title-bar><p class=advert>Buy</p><p>{long}</p><p class='cookie-notice'>Cookies</p></div></body>"
+    assert web_text.text_at(icons, web_text.proposal(icons)[0]).split("\n") == ["Title", "Bar", long]
+    page = f"<body><div><h2>Head</h2><p>Short article.</p></div><div id=comments><p>{long}</p><p>{long}</p></div></body>"
+    assert web_text.text_at(page, web_text.proposal(page)[0]) == "Head\nShort article."
+    page = f"<body><div class='post comments-open'><p>{long}</p></div></body>"
+    assert web_text.text_at(page, web_text.proposal(page)[0]) == long
+
+
 def test_snapshots_of_a_growing_chat_collapse(spark):
     # Made-up turns; chat 1 grows over three snapshots, 4 equals 3, and 5 has an empty turn.
     turns = [(1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "assistant", "b"), (3, 0, "user", "a"), (3, 1, "assistant", "b"), (3, 2, "user", "c")]
