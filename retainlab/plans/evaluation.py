@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import fairness
 from ..operators import metrics as M
 from ..operators import selection as S
 from ..session import run_folder
-from ..sources.tables import read_table
+from ..sources.tables import read_employees, read_table
 
 GROUPS = M.GROUPS
 
@@ -91,6 +92,11 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
     return result
 
 
+def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each configuration treats groups by gender, marital status and age on hold-out rows."""
+    return fairness.fairness_audit(read_table(spark, data_dir, "score_log"), read_employees(spark, data_dir))
+
+
 # ---- the same results in SQL ----
 
 _G = "config_id, split, fold"
@@ -276,3 +282,25 @@ SELECT config_id, t AS optimal_threshold, n AS n_test, ap AS pr_auc, roc_auc,
   (tpo + fpo) / n AS flagged_rate_opt
 FROM k
 """
+
+_ONLY = "CASE WHEN MIN({0}) = MAX({0}) THEN MIN({0}) END"
+FAIRNESS_AUDIT_SQL = f"""
+WITH o AS ({_optimal_sql('config_id', _scores_sql("split = 'oof'"))}),
+test AS (SELECT DISTINCT score_id, config_id, Employee_ID, label, score FROM score_log
+         WHERE split = 'test' AND label IS NOT NULL AND score IS NOT NULL),
+people AS (SELECT Employee_ID, {_ONLY.format("Gender")} AS Gender, {_ONLY.format("Marital_Status")} AS Marital_Status,
+           {_ONLY.format("(floor(Age / 10) * 10)::BIGINT::VARCHAR")} AS Age FROM employees GROUP BY Employee_ID),
+x AS (SELECT t.*, p.* EXCLUDE (Employee_ID), score >= COALESCE(optimal_threshold, 0.5) AS flagged
+      FROM test t LEFT JOIN o USING (config_id) LEFT JOIN people p USING (Employee_ID)),
+long AS (SELECT config_id, label, flagged, 'Gender' AS attribute, Gender AS group_value FROM x UNION ALL
+         SELECT config_id, label, flagged, 'Marital_Status', Marital_Status FROM x UNION ALL
+         SELECT config_id, label, flagged, 'Age', Age FROM x),
+c AS (SELECT config_id, attribute, group_value, COUNT(*) AS scored, COUNT(*) FILTER (WHERE label = 1) AS leavers,
+      COUNT(*) FILTER (WHERE flagged) AS f, COUNT(*) FILTER (WHERE flagged AND label = 1) AS hits FROM long GROUP BY ALL),
+w AS (SELECT *, SUM(f) OVER g / SUM(scored) OVER g AS overall FROM c WINDOW g AS (PARTITION BY config_id, attribute))
+SELECT config_id, attribute, group_value, scored, leavers, f / scored AS flagged_rate,
+  CASE WHEN f = 0 THEN 0.0 ELSE hits / f END AS precision, CASE WHEN leavers = 0 THEN 0.0 ELSE hits / leavers END AS recall,
+  CASE WHEN scored > leavers THEN (f - hits) / (scored - leavers) END AS false_positive_rate,
+  CASE WHEN overall > 0 THEN f / scored / overall END AS impact_ratio
+FROM w
+"""

@@ -21,6 +21,7 @@ CASES = [
     (e.select_winner, e.SELECT_WINNER_SQL),
     (e.leakage_sensitivity, e.LEAKAGE_SENSITIVITY_SQL),
     (e.holdout_evaluation, e.HOLDOUT_EVALUATION_SQL),
+    (e.fairness_audit, e.FAIRNESS_AUDIT_SQL),
 ]
 
 
@@ -29,7 +30,7 @@ def test_matches_sql(spark, sf, query, sql):
     assert_matches(query(spark, sf), sf, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
+@pytest.mark.parametrize("query,sql", [*CASES[:7], CASES[-1]], ids=[c[0].__name__ for c in [*CASES[:7], CASES[-1]]])
 def test_matches_sql_on_dirty_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_matches(query(spark, odd), odd, sql)
