@@ -226,20 +226,24 @@ def _box_groups() -> Column:
 
 
 def _box_counts(df: DataFrame, column: str, target: str) -> DataFrame:
-    """Rows per grouping and value, counted in one scan before they go to both groupings. Written to
-    the checkpoint folder, because quartiles and whiskers both read them."""
+    """Rows per grouping and value, counted in one scan before they go to both groupings."""
     counts = df.groupBy("Department", F.col(target).alias("attrition"), F.col(column).cast("double").alias("v")).agg(
         F.count(F.lit(1)).alias("c"))
-    return cut_lineage(counts.select(_box_groups().alias("g"), "attrition", "v", "c").select("g.*", "attrition", "v", "c"))
+    both = counts.select(_box_groups().alias("g"), "attrition", "v", "c").select("g.*", "attrition", "v", "c")
+    return _value_counts(both, BOX_KEYS)
 
 
-def _quartiles(rows: DataFrame, keys: list[str], slices: int = 1024) -> DataFrame:
-    """``n``, ``q1``, ``median`` and ``q3`` of ``v`` per group, interpolated at (n - 1) q. ``c`` says how
-    many times a value counts.
+def _value_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The number ``c`` of each non-null value ``v`` per group. Written to the checkpoint folder, because
+    quartiles and what follows from them both read it."""
+    return cut_lineage(rows.where("v is not null").groupBy(*keys, "v").agg(F.sum("c").alias("c")))
+
+
+def _quartiles(counts: DataFrame, keys: list[str], slices: int = 1024) -> DataFrame:
+    """``n``, ``q1``, ``median`` and ``q3`` per group of ``_value_counts``, interpolated at (n - 1) q.
 
     Running totals per value are taken inside slices of each group's range
     of values, so no task holds a whole group."""
-    counts = cut_lineage(rows.filter(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.sum("c").alias("c")))
     own = [F.coalesce(F.col(k), F.lit("")) for k in keys] + [F.col(k).isNull() for k in keys]
     tagged = counts.withColumn("_g", F.xxhash64(*own))
     spans = tagged.groupBy("_g").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"), F.sum("c").alias("n"))
@@ -320,7 +324,7 @@ def approx_box_stats(df: DataFrame, column: str = "Monthly_Income", target: str
 def box_outliers(df: DataFrame, column: str = "Monthly_Income", target: str = "Attrition") -> DataFrame:
     """Rows beyond their outcome group's fences, with side 'low' or 'high'."""
     rows = cut_lineage(df.select("Employee_ID", F.col(target).alias("attrition"), F.col(column).cast("double").alias("value")))
-    q = _quartiles(rows.select("attrition", F.col("value").alias("v"), F.lit(1).alias("c")), ["attrition"])
+    q = _quartiles(_value_counts(rows.select("attrition", F.col("value").alias("v"), F.lit(1).alias("c")), ["attrition"]), ["attrition"])
     fenced = _with_fences(q).select("attrition", "lower_fence", "upper_fence")
     side = F.when(F.col("value") < F.col("lower_fence"), F.lit("low")).when(F.col("value") > F.col("upper_fence"), F.lit("high"))
     return rows.join(fenced, "attrition").select("Employee_ID", "attrition", "value", side.alias("side")).filter(
