@@ -14,6 +14,7 @@ anchor become rows, and the first place of each string is found by an aggregatio
 from __future__ import annotations
 
 import pickle
+from collections import Counter
 from collections.abc import Iterator
 from os.path import commonprefix
 
@@ -126,10 +127,15 @@ def merged(runs: list[bytes]) -> Iterator[tuple]:
 def repeated_ranges(group: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
     """(document, start, end) of the strings around one anchor that occurred before.
 
-    ``group`` holds (suffix, reversed bytes before the anchor, document, place) rows.
+    ``group`` holds (suffix, bytes before the anchor, document, place) rows.
     """
+    half = (length - GRAM) // 2
     seen: dict[bytes, tuple[int, int]] = {}
     whole: set[tuple[bytes, bytes]] = set()
+    # A string holds this much before the anchor or behind it, so others must share one of the two.
+    different = {(before, suffix) for suffix, before, *_ in group}
+    before_anchor = Counter(before[-half:] for before, _ in different)
+    behind_anchor = Counter(suffix[: half + GRAM] for _, suffix in different)
     last = None
     for suffix, before, doc, place in sorted(group, key=lambda r: r[2:]):
         if (doc, place) == last:
@@ -143,7 +149,10 @@ def repeated_ranges(group: list[tuple], length: int) -> Iterator[tuple[int, int,
             continue
         whole.add((before, suffix))
         first = end = -1
-        for k in range(n):
+        middle = min(n, max(0, len(before) - half + 1))
+        low = 0 if before_anchor[before[-half:]] > 1 else middle
+        high = n if behind_anchor[suffix[: half + GRAM]] > 1 else middle
+        for k in range(low, high):
             # The strings around two anchors of one document can be the same ones.
             at = place - len(before) + k
             if seen.setdefault(text[k : k + length], (doc, at)) != (doc, at):
@@ -159,18 +168,26 @@ def repeated_ranges(group: list[tuple], length: int) -> Iterator[tuple[int, int,
 def spread_ranges(around: DataFrame, length: int) -> DataFrame:
     """``id``, ``start`` and ``end`` of the strings in ``around`` that occurred before.
 
-    ``around`` has a row per anchor: ``id``, ``at`` and ``text``, the bytes around it and where they
-    start. Equal texts are settled as a whole, so only different ones are taken apart into strings.
+    ``around`` has a row per anchor: ``id``, ``at``, ``text``, the bytes around it and where they
+    start, and ``lead``, how many of them stand before the anchor. Equal texts are settled as a whole.
+    Of the others, strings are taken only from the side of the anchor that another text shares.
     """
-    around = cut_lineage(around)
+    half = (length - GRAM) // 2
     first = F.min(F.struct("id", "at")).alias("first")
-    texts = cut_lineage(around.groupBy("text").agg(first))
-    copies = around.join(texts, "text").where(F.struct("id", "at") > F.col("first"))
+    texts = cut_lineage(around.groupBy("text", "lead").agg(first))
+    copies = around.join(texts, ["text", "lead"]).where(F.struct("id", "at") > F.col("first"))
     copies = copies.select("id", F.col("at").alias("start"), (F.col("at") + F.length("text")).alias("end"))
-    each = texts.select("text", "first", F.explode(F.sequence(F.lit(0), F.length("text") - length)).alias("k"))
+    last, middle = F.length("text") - length, F.col("lead") - half
+    before = F.struct(F.lit(0).alias("low"), F.least(middle, last).alias("high"),
+                      F.xxhash64(F.lit(0), F.substring("text", middle + 1, F.lit(half + GRAM))).alias("side"))
+    behind = F.struct(F.greatest(middle + 1, F.lit(0)).alias("low"), last.alias("high"),
+                      F.xxhash64(F.lit(1), F.substring("text", F.col("lead") + 1, F.lit(half + GRAM))).alias("side"))
+    sides = texts.select("text", "first", F.inline(F.array(before, behind))).where("low <= high")
+    common = sides.groupBy("side").count().where("count > 1").select("side")
+    each = sides.join(common, "side").select("text", "first", F.explode(F.sequence("low", "high")).alias("k"))
     string = F.unhex(F.md5(F.substring("text", F.col("k") + 1, F.lit(length)))).alias("string")
-    strings = each.select(string, F.col("first.id").alias("id"), (F.col("first.at") + F.col("k")).alias("at"))
-    known = cut_lineage(strings.groupBy("string").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"))
+    strings = cut_lineage(each.select(string, F.col("first.id").alias("id"), (F.col("first.at") + F.col("k")).alias("at")))
+    known = strings.groupBy("string").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
     later = strings.join(known, "string").where(F.struct("id", "at") > F.col("first"))
     return copies.union(later.select("id", "at", F.col("at") + length))
 
@@ -187,38 +204,50 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("bytes"))
     named = texts.where(F.col("id").isNotNull() & (F.length("bytes") >= length))
 
-    def grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # A copy of a whole text goes as a whole, so only the first of its kind is searched.
+    keys = cut_lineage(named.select("id", F.length("bytes").alias("end"), F.sha2("bytes", 256).alias("digest")))
+    firsts = keys.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = cut_lineage(keys.join(firsts, "digest").where("id > first").select("id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long")).distinct())
+    named = named.join(copies, "id", "left_anti")
+
+    def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for part in in_portions(f.bytes, 3_000_000):
-                found = [np.unique(anchors(t, length)[1], return_counts=True) for t in f.bytes[part]]
-                ids = np.repeat(f.id[part].to_numpy(), [len(g) for g, _ in found])
-                yield pd.DataFrame({"gram": np.concatenate([g for g, _ in found]), "id": ids, "n": np.concatenate([n for _, n in found])})
-
-    own = named.mapInPandas(grams, "gram long, id long, n long")
-    often = cut_lineage(own.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram", (F.col("n") > HOT).alias("hot")))
-    wanted = cut_lineage(own.join(often, "gram").groupBy("id", "hot").agg(F.collect_set("gram").alias("grams")))
-    parts = max(8, docs.sparkSession.sparkContext.defaultParallelism, -(-often.count() // 8_000))
-
-    def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                places, grams = zip(*(anchors(t, length) for t in f.bytes[part]), strict=True)
+                yield pd.DataFrame({"id": f.id[part].to_numpy(), "places": places, "grams": grams})
+
+    marks = cut_lineage(named.mapInPandas(found, "id long, places array<long>, grams array<long>"))
+    often = marks.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    often = cut_lineage(often.select("gram", (F.col("n") > HOT).alias("hot")))
+    parts = max(8, docs.sparkSession.sparkContext.defaultParallelism, -(-often.count() // 40_000))
+    each = marks.select("id", F.inline(F.arrays_zip(F.col("places").alias("place"), F.col("grams").alias("gram"))))
+    part = F.when(~F.col("hot"), F.pmod("gram", F.lit(parts)))
+    wanted = each.join(often, "gram").groupBy("id").agg(F.collect_set(F.struct("place", part.alias("part"))).alias("use"))
+    wanted = wanted.select("id", F.col("use.place").alias("places"), F.transform("use.part", lambda p: F.coalesce(p, F.lit(-1))).alias("parts"))
+
+    def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sorted runs of suffixes, one per part, and the bytes around each hot anchor."""
         held: dict[int, list[tuple]] = {}
+        around: list[tuple] = []
         n = 0
 
         def sent() -> pd.DataFrame:
-            return pd.DataFrame({"part": list(held), "run": [front_coded(sorted(r)) for r in held.values()]})
+            runs = [(part, front_coded(sorted(r)), None, None, None, None) for part, r in held.items()]
+            return pd.DataFrame(runs + around, columns=["part", "run", "id", "at", "lead", "text"]).astype(dict.fromkeys(["part", "id", "at", "lead"], "Int64"))
 
         for f in frames:
-            for doc, text, grams in zip(f.id, f.bytes, f.grams, strict=True):
-                places, hashes = anchors(text, length)
-                use = np.isin(hashes, grams)
-                for at, part in zip(places[use].tolist(), (hashes[use] % parts).tolist(), strict=True):
-                    before = text[max(0, at - length + GRAM) : at]
-                    held.setdefault(part, []).append((text[at : at + length], before, doc, at))
-                n += int(use.sum())
+            for doc, text, places, of in zip(f.id, f.bytes, f.places, f.parts, strict=True):
+                for at, part in zip(places.tolist(), of.tolist(), strict=True):
+                    start = max(0, at - length + GRAM)
+                    if part < 0:
+                        around.append((None, None, doc, start, at - start, text[start : at + length]))
+                    else:
+                        held.setdefault(part, []).append((text[at : at + length], text[start:at], doc, at))
+                n += len(places)
                 if n > 200_000:
                     yield sent()
-                    held, n = {}, 0
-        if held:
-            yield sent()
+                    held, around, n = {}, [], 0
+        yield sent()
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_part: dict[int, list[bytes]] = {}
@@ -239,21 +268,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out += repeated_ranges(group, length) if len(group) > 1 else ()
         yield pd.DataFrame(out, columns=["id", "start", "end"])
 
-    def surroundings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            out = []
-            for doc, text, grams in zip(f.id, f.bytes, f.grams, strict=True):
-                places, hashes = anchors(text, length)
-                for at in places[np.isin(hashes, grams)].tolist():
-                    start = max(0, at - length + GRAM)
-                    out.append((doc, start, text[start : at + length]))
-            yield pd.DataFrame(out, columns=["id", "at", "text"])
-
-    sorted_runs = named.join(wanted.where("not hot"), "id").mapInPandas(runs, "part long, run binary").repartition(parts, "part")
+    taken = cut_lineage(named.join(wanted, "id").mapInPandas(suffixes, "part long, run binary, id long, at long, lead int, text binary"))
+    sorted_runs = taken.where("part is not null").select("part", "run").repartition(parts, "part")
     ranges = sorted_runs.mapInPandas(merge, "id long, start long, end long")
     if not often.where("hot").isEmpty():
-        around = named.join(wanted.where("hot"), "id").mapInPandas(surroundings, "id long, at long, text binary")
-        ranges = ranges.union(spread_ranges(around, length))
+        ranges = ranges.union(spread_ranges(taken.where("part is null").select("id", "at", "lead", "text"), length))
+    ranges = ranges.union(copies)
     ranges = cut_lineage(ranges.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
