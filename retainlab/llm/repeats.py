@@ -134,6 +134,11 @@ def repeated_ranges(group: list[tuple], length: int) -> Iterator[tuple[int, int,
     whole: set[tuple[bytes, bytes]] = set()
     # A string holds this much before the anchor or behind it, so others must share one of the two.
     different = {(before, suffix) for suffix, before, *_ in group}
+    if len(different) == 1:
+        first = min(row[2:] for row in group)
+        yield from ((doc, at - len(before), at + len(suffix)) for suffix, before, doc, at in group
+                    if (doc, at) > first and len(before) + len(suffix) >= length)
+        return
     before_anchor = Counter(before[-half:] for before, _ in different)
     behind_anchor = Counter(suffix[: half + GRAM] for _, suffix in different)
     last = None
