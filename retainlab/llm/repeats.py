@@ -248,10 +248,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         around.append((None, None, doc, start, at - start, text[start : at + length]))
                     else:
                         held.setdefault(part, []).append((text[at : at + length], text[start:at], doc, at))
-                n += len(places)
-                if n > 200_000:
-                    yield sent()
-                    held, around, n = {}, [], 0
+                    n += 1
+                    if n >= 200_000:
+                        yield sent()
+                        held, around, n = {}, [], 0
         yield sent()
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
