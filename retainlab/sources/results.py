@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import cut_lineage
 
 # Null marker of the CSV files: an empty field could not tell a null from an empty string.
 CSV_NULL = "\\N"
@@ -48,9 +49,13 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 def roundtrip(df: DataFrame, folder: str) -> DataFrame:
     """Writes ``df`` as CSV and as JSON lines under ``folder``, reads both back with ``df``'s schema,
-    raises if the two read-backs differ, and returns the CSV read-back."""
-    spark = df.sparkSession
-    schema = df.schema
+    raises if the two read-backs differ, and returns the CSV read-back.
+
+    ``df`` is computed once for both: sums of doubles may differ in their last digits from one
+    computation to the next.
+    """
+    spark, schema = df.sparkSession, df.schema
+    df = cut_lineage(df)
     write_csv(df, f"{folder}/csv")
     write_json(df, f"{folder}/json")
     from_csv = read_csv(spark, f"{folder}/csv", schema)

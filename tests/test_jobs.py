@@ -1,4 +1,7 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from retainlab.operators import scorecard as SC
 from retainlab.plans import explanation, jobs
@@ -29,6 +32,12 @@ def test_roundtrip_keeps_text_nulls_and_doubles(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_roundtrip_computes_the_table_once(spark, tmp_path):
+    # A value that differs each time it is computed stands for sums whose last digits do.
+    changing = spark.range(20).withColumn("x", F.udf(lambda: random.SystemRandom().random(), "double").asNondeterministic()())
+    assert results.roundtrip(changing, str(tmp_path / "out")).count() == 20
+
+
 def test_reloaded_scorecard_scores_the_same(spark, sf, tmp_path):
     card, base, valid = explanation._card_and_baseline(spark, sf, "LR_balanced/clamp_and_flag")
     scorecard_store.save(spark, card, base, str(tmp_path / "m"))
@@ -52,7 +61,6 @@ def test_missing_term_fails_on_reload(spark, sf, tmp_path):
 
 def test_attributions_add_up_to_log_odds(spark, sf):
     card, base, valid = explanation._card_and_baseline(spark, sf, "LR_balanced/clamp_and_flag")
-    from pyspark.sql import functions as F
     framed = SC.scored(SC.scoring_frame(valid), card).select(
         F.col("_z").alias("z"),
         F.aggregate(F.transform(SC.contributions(card, base), lambda e: e["contribution"]), F.lit(0.0), lambda a, b: a + b).alias("s"))
