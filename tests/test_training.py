@@ -1,4 +1,5 @@
 import inspect
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from retainlab.operators import joint_fits as J
 from retainlab.operators import models as ML
 from retainlab.operators.encoding import encode_wide, fit_encoder
-from retainlab.operators.smote import smote
+from retainlab.operators.smote import nearest, smote
 from retainlab.plans import training
 from retainlab.sources import model_store
 from retainlab.sources.ledger import Ledger
@@ -231,6 +232,24 @@ def test_smote_copies_and_counts(spark):
     assert len(syn) == 6 and all(r.label == 1 for r in syn)
 
 
+def test_nearest_rows_are_found_without_holding_them_in_the_driver(spark):
+    # Made-up rows of 60 features; every tenth row has the features of the row before it.
+    x = np.random.default_rng(3).normal(size=(1200, 60))
+    x[1::10] = x[::10]
+    points = spark.createDataFrame([(i, i, v.tolist(), 1) for i, v in enumerate(x)], "rid long, id long, features array<double>, m long")
+    tracemalloc.start()
+    try:
+        found = nearest(points).selectExpr("rid", "slots.c_rid AS near").collect()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(x) and peak < 50e6
+    for r in found:
+        distance = np.sqrt(((x - x[r.rid]) ** 2).sum(axis=1))
+        distance[r.rid] = np.inf
+        assert r.near == np.argsort(distance, kind="stable")[:5].tolist()
+
+
 @pytest.mark.parametrize("job", ["fitted_model_score", "oof_scores", "cross_validate", "cross_validate_smote", "experiment_grid", "train_and_select"])
 def test_every_job_uses_the_full_model_sizes(job):
     full = inspect.signature(training.fit_random_forest).parameters["settings"].default
