@@ -149,6 +149,19 @@ def test_spread_rows_give_the_same_trees(spark):
         assert np.allclose(J.tree_scores(held[held.fit == a.fit], x), J.tree_scores(spread[spread.fit == b.fit], x))
 
 
+def test_features_share_histograms_without_mixing():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([*rng.integers(0, 2, (40, 500)), *rng.integers(0, 32, (3, 500))]).astype(float)
+    cuts, values, node = [np.arange(x[:, f].max()) for f in range(43)], rng.normal(size=500), rng.integers(0, 4, 500)
+    bundles = J.Bundles(cuts)
+    codes = bundles.codes(x, cuts)
+    found = bundles.sums(codes, node, 4, (values,))
+    assert len(codes) <= 6 and max(bundles.spans) <= J.JOINT_BINS
+    for f in range(43):
+        plain = np.bincount(node * J.BINS + x[:, f].astype(int), values, 4 * J.BINS)
+        assert np.allclose(found[:, f, :, 0].ravel(), plain)
+
+
 def test_forests_find_a_planted_signal(spark):
     x, y, rows = made_rows(spark)
     forest = J.grow_forests(rows, [J.Forest(trees=40, groups=4)], np.ones((1, 4), bool), J.cut_points(rows)).toPandas()
