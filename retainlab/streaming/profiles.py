@@ -76,7 +76,8 @@ def start_hourly_counts(spark: SparkSession, source: str, card: Scorecard, base:
     def store(table: DataFrame, batch: int) -> None:
         folder = f"{location}/counts/{batch}-{uuid.uuid4().hex[:8]}"
         named = table.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "risk_label", "profiles")
-        named.coalesce(1).write.parquet(f"{folder}/hourly")
+        # One small file, but counted by many tasks: coalesce would put all the counting in one.
+        named.repartition(1).write.parquet(f"{folder}/hourly")
         publish(table.sparkSession, folder)
 
     return run(counts.writeStream.outputMode("complete").foreachBatch(store), location, available_now)

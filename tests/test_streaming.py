@@ -62,3 +62,14 @@ def test_hourly_counts_are_corrected_by_late_profiles(spark, tiny, tmp_path):
         seen.append(stream.hourly_counts(spark, loc).agg(F.sum("profiles")).first()[0])
     assert seen == sorted(seen) and seen[0] < seen[-1] == profiles.select("profile_id").distinct().count()
     assert same_rows(stream.hourly_counts(spark, loc), whole)
+
+
+def test_hourly_counts_are_made_by_many_tasks(spark, tiny, tmp_path):
+    card, base, _ = explanation._card_and_baseline(spark, tiny, "LR_balanced/clamp_and_flag")
+    query = stream.start_hourly_counts(spark, f"{tiny}/profiles.parquet", card, base, str(tmp_path))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    # Dropping copies and counting are a stage each.
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) >= 2
