@@ -263,6 +263,12 @@ def test_nearest_rows_are_found_without_holding_them_in_the_driver(spark):
         assert r.near == np.argsort(distance, kind="stable")[:5].tolist()
 
 
+def test_scored_models_leave_no_trees_in_the_driver(data):
+    model = training.fit_on(data, training.Config("RF"), SMALL)
+    model.score(data.rows, ["key"]).count()
+    assert not any(hasattr(v, "memory_usage") for v in vars(model).values())
+
+
 @pytest.mark.parametrize("job", ["fitted_model_score", "oof_scores", "cross_validate", "cross_validate_smote", "experiment_grid", "train_and_select"])
 def test_every_job_uses_the_full_model_sizes(job):
     full = inspect.signature(training.fit_random_forest).parameters["settings"].default
