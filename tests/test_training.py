@@ -269,6 +269,20 @@ def test_scored_models_leave_no_trees_in_the_driver(data):
     assert not any(hasattr(v, "memory_usage") for v in vars(model).values())
 
 
+def test_forests_are_scored_without_gathering_their_trees(data, monkeypatch):
+    model = training.fit_on(data, training.Config("RF"), SMALL)
+    trees, rows = model.table.toPandas(), data.rows.select("key", "features").toPandas()
+    monkeypatch.setattr(J, "FOREST_NODES", 500)
+    monkeypatch.setattr(J, "FOREST_ROWS", 100)
+    monkeypatch.setattr(type(model.table), "toPandas", lambda table: pytest.fail("a whole table came to the driver"))
+    got = {r.key: r.score for r in model.score(data.rows, ["key"]).collect()}
+    gains = np.sum([np.bincount(p.feature, p.gain, len(data.terms)) for p in trees.itertuples()], axis=0)
+    assert np.allclose(model.importances(len(data.terms)), gains / gains.sum())
+    known = np.array([v is not None and not np.isnan(np.array(v, float)).any() for v in rows.features])
+    assert len(got) == rows.key.nunique() and all(got[k] is None for k in rows.key[~known])
+    assert np.allclose([got[k] for k in rows.key[known]], J.tree_scores(trees, np.stack(rows.features[known])))
+
+
 @pytest.mark.parametrize("job", ["fitted_model_score", "oof_scores", "cross_validate", "cross_validate_smote", "experiment_grid", "train_and_select"])
 def test_every_job_uses_the_full_model_sizes(job):
     full = inspect.signature(training.fit_random_forest).parameters["settings"].default
