@@ -2,9 +2,11 @@
 
 A tree of fixed depth sorts lines by their number of words and then by their leading words; words
 with a digit are variable fields from the start. Lines of very few words have no such fields and are
-templates of their own. Inside a leaf, lines that agree in most words
-share a template, whose differing words become variable too. A template that turns up in many
-unrelated documents is boilerplate, and its lines are dropped.
+templates of their own. Inside a leaf, lines that have their leading words and at least half of the others
+in common share a template, whose differing words are variable too. How often each word stands at its place
+in the leaf tells which words those are, so a template depends neither on the order of the lines nor
+on how many there are. A template that turns up in many unrelated documents is boilerplate, and its
+lines are dropped.
 
 Copies of one document are not evidence of boilerplate, or all of them would lose their text.
 Documents are therefore counted by family. Each draws a few of its five-word shingles, those with the
@@ -14,9 +16,6 @@ that one; documents that merely have a passage in common do not, so they count o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from operator import eq
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,48 +64,21 @@ def parsed_lines(rows: DataFrame, text: Column, keep: list[str], least_words: in
     )
 
 
-def in_small_groups(rows: DataFrame, depth: int, most: int = 2000) -> DataFrame:
-    """Adds ``group`` to distinct (``leaf``, ``masked``) rows: the leaf, split by further leading words
-    as long as it has more than ``most`` lines."""
-    rows = rows.withColumn("group", F.col("leaf"))
-    for taken in (depth, 2 * depth, 4 * depth):
-        large = rows.groupBy("group").count().where(F.col("count") > most).select(F.col("group").alias("large"))
-        further = F.xxhash64("group", F.slice(F.split("masked", " "), taken + 1, taken))
-        rows = rows.join(large, F.col("group") == F.col("large"), "left")
-        rows = rows.withColumn("group", F.when(F.col("large").isNull(), F.col("group")).otherwise(further)).drop("large")
-    return rows
-
+def templates(rows: DataFrame, depth: int) -> DataFrame:
+    """``line`` and ``template`` of each (``leaf``, ``masked``, ``n`` occurrences) row.
 
-def templates(rows: DataFrame, agreement: float) -> DataFrame:
-    """Adds ``template``, named by its first line, to distinct (``leaf``, ``group``, ``masked``) rows.
-
-    Each line joins the template of its group that it has most words in common with, in the order of
-    the lines, so the result does not depend on how groups are spread over tasks. A variable field agrees
-    with any word, but more than half of the words must be the same.
+    A template is made of its leading ``depth`` words and half of the others: those that stand at their
+    place in most lines of the leaf. Words that the lines of a template have in common outnumber the varying
+    ones, unless one of these is commoner still in other lines of the leaf.
     """
-
-    def cluster(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        within, found = None, []
-        for f in frames:
-            of = []
-            for leaf, group, masked in zip(f.leaf, f.group, f.masked, strict=True):
-                if (leaf, group) != within:
-                    within, found = (leaf, group), []
-                words, best, most = masked.split(" "), None, 0.0
-                for t in found:
-                    same = sum(map(eq, t[0], words)) / len(words)
-                    if same > max(most, 0.5) and sum(a == b or a == FIELD for a, b in zip(t[0], words, strict=True)) >= agreement * len(words):
-                        best, most = t, same
-                if best is None:
-                    best = [words, masked]
-                    found.append(best)
-                else:
-                    best[0] = [a if a == b else FIELD for a, b in zip(best[0], words, strict=True)]
-                of.append(best[1])
-            yield pd.DataFrame({"leaf": f.leaf, "masked": f.masked, "template": of})
-
-    ordered = rows.repartition("group").sortWithinPartitions("group", "leaf", "masked")
-    return ordered.mapInPandas(cluster, "leaf long, masked string, template string")
+    words = rows.select("leaf", "masked", "n", F.posexplode(F.split("masked", " ")).alias("at", "word"))
+    words = cut_lineage(words.select("leaf", F.xxhash64("masked").alias("line"), "n", "at", F.xxhash64("word").alias("word")))
+    common = words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("lines"))
+    ranked = words.join(common, ["leaf", "at", "word"]).groupBy("leaf", "line").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("lines")).alias("lines"), "at", "word"))).alias("words"))
+    constant = F.slice("words", F.lit(1), (depth + F.ceil((F.size("words") - depth) / 2)).cast("int"))
+    named = F.sort_array(F.transform(constant, lambda w: F.struct(w["at"], w["word"])))
+    return ranked.select("line", F.xxhash64("leaf", named).alias("template"))
 
 
 def drop_recurring_lines(
@@ -117,7 +89,6 @@ def drop_recurring_lines(
     least_share: float = 0.2,
     least_words: int = 3,
     depth: int = 3,
-    agreement: float = 0.7,
 ) -> DataFrame:
     """``docs`` with the lines of recurring templates taken out of ``text_col``; all rows stay.
 
@@ -132,10 +103,9 @@ def drop_recurring_lines(
     lines = cut_lineage(parsed_lines(texts, keep=["doc"], text=F.col("text"), least_words=least_words, depth=depth))
     leaves = cut_lineage(lines.select("leaf", "doc").distinct().groupBy("leaf").count()
                          .where(F.col("count") >= least_documents).select("leaf"))
-    distinct = cut_lineage(lines.select("leaf", "masked").join(leaves, "leaf", "left_semi").distinct())
+    distinct = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "masked").agg(F.count("*").alias("n"))
     lines = lines.drop("masked")
-    found = templates(in_small_groups(distinct, depth), agreement)
-    of_line = cut_lineage(found.select(F.xxhash64("masked").alias("line"), F.xxhash64("leaf", "template").alias("template")))
+    of_line = cut_lineage(templates(distinct, depth))
     holders = cut_lineage(lines.join(of_line, "line").select("template", "doc").distinct())
     recurring = cut_lineage(
         holders.join(families(texts), "doc")
