@@ -177,9 +177,11 @@ def test_a_line_of_many_documents_goes_however_few_words_they_use(spark):
 
 def test_a_recurring_line_goes_whatever_else_starts_like_it(spark):
     # Made-up notices with a varying name early in the line, among few or many other lines that start alike.
-    notes = [(i, f"{prose(30)}\nit was seen {WORDS[-i - 1]} by {WORDS[i]} who keeps the door of this house\n{prose(30)}") for i in range(60)]
+    rng = random.Random(9)
+    some = lambda n: " ".join(rng.choices(WORDS, k=n))
+    notes = [(i, f"{some(30)}\nit was seen {WORDS[-i - 1]} by {WORDS[i]} who keeps the door of this house\n{some(30)}") for i in range(60)]
     for others in (0, 3000):
-        made = notes + [(100 + i, f"it was seen {prose(10)}") for i in range(others)]
+        made = notes + [(100 + i, f"it was seen {some(10)}") for i in range(others)]
         got = {r.doc_id: r.text for r in lines.drop_recurring_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()}
         assert all(got[i] == t.split("\n")[0] + "\n" + t.split("\n")[2] for i, t in notes)
         assert all(got[i] == t for i, t in made[len(notes):])
