@@ -1,4 +1,5 @@
 import inspect
+import os
 import tracemalloc
 
 import numpy as np
@@ -149,6 +150,19 @@ def test_spread_rows_give_the_same_trees(spark):
         assert np.allclose(J.tree_scores(held[held.fit == a.fit], x), J.tree_scores(spread[spread.fit == b.fit], x))
 
 
+@pytest.mark.parametrize("step", ["best_splits"])
+def test_spread_rows_are_boosted_outside_the_driver(spark, monkeypatch, step):
+    driver, work = os.getpid(), getattr(J, step)
+
+    def elsewhere(*given):
+        assert os.getpid() != driver
+        return work(*given)
+
+    _, _, rows = made_rows(spark, n_fits=2)
+    monkeypatch.setattr(J, step, elsewhere)
+    assert J.boost(rows, [J.Boosting(rounds=2, depth=2)] * 2, np.ones((2, 4), bool), J.cut_points(rows), task_rows=100).count() == 2
+
+
 def test_features_share_histograms_without_mixing():
     rng = np.random.default_rng(5)
     x = np.column_stack([*rng.integers(0, 2, (40, 500)), *rng.integers(0, 32, (3, 500))]).astype(float)
