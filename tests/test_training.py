@@ -150,7 +150,7 @@ def test_spread_rows_give_the_same_trees(spark):
         assert np.allclose(J.tree_scores(held[held.fit == a.fit], x), J.tree_scores(spread[spread.fit == b.fit], x))
 
 
-@pytest.mark.parametrize("step", ["best_splits"])
+@pytest.mark.parametrize("step", ["best_splits", "boosted_model"])
 def test_spread_rows_are_boosted_outside_the_driver(spark, monkeypatch, step):
     driver, work = os.getpid(), getattr(J, step)
 
