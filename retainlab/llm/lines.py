@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from retainlab.llm.near_duplicates import shingle_sets
 from retainlab.llm.words import in_portions
-from retainlab.session import cut_lineage
+from retainlab.session import cut_lineage, only_result
 
 FIELD = "<*>"
 #: Shingles that tell the family of a document.
@@ -81,25 +81,8 @@ def templates(rows: DataFrame, depth: int) -> DataFrame:
     return ranked.select("line", F.xxhash64("leaf", named).alias("template"))
 
 
-def drop_recurring_lines(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    least_documents: int = 10,
-    least_share: float = 0.2,
-    least_words: int = 3,
-    depth: int = 3,
-) -> DataFrame:
-    """``docs`` with the lines of recurring templates taken out of ``text_col``; all rows stay.
-
-    A template recurs if its lines stand in documents of at least ``least_documents`` families, and
-    these are at least ``least_share`` of the documents that hold it. Lines of fewer than
-    ``least_words`` words recur only as they are, blank lines always stay. A null text stays null, a text of recurring lines only
-    becomes empty. Adds ``lines_dropped`` (replacing a column of that name); rows equal in id and
-    text are treated alike.
-    """
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
-    texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
+def recurring_lines(texts: DataFrame, least_documents: int, least_share: float, least_words: int, depth: int) -> DataFrame:
+    """``lines_doc`` and ``lines_numbers``, the lines of recurring templates, of (``doc``, ``text``) rows that have any."""
     lines = cut_lineage(parsed_lines(texts, keep=["doc"], text=F.col("text"), least_words=least_words, depth=depth))
     leaves = cut_lineage(lines.select("leaf", "doc").distinct().groupBy("leaf").count()
                          .where(F.col("count") >= least_documents).select("leaf"))
@@ -115,14 +98,36 @@ def drop_recurring_lines(
         .select("template")
     )
     bad = cut_lineage(of_line.join(recurring, "template", "left_semi").select("line"))
-    drop = (
+    return (
         lines.join(bad, "line", "left_semi")
         .groupBy(F.col("doc").alias("lines_doc"))
         .agg(F.collect_set("line_no").alias("lines_numbers"))
     )
+
+
+def drop_recurring_lines(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    least_documents: int = 10,
+    least_share: float = 0.2,
+    least_words: int = 3,
+    depth: int = 3,
+) -> DataFrame:
+    """``docs`` with the lines of recurring templates taken out of ``text_col``; all rows stay.
+
+    A template recurs if its lines stand in documents of at least ``least_documents`` families, and
+    these are at least ``least_share`` of the documents that hold it. Lines of fewer than
+    ``least_words`` words recur only as they are, blank lines always stay. A null text stays null, a text of recurring lines only
+    becomes empty. Adds ``lines_dropped`` (replacing a column of that name); rows equal in id and
+    text are treated alike.
+    """
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
+    drop = only_result(lambda: recurring_lines(texts, least_documents, least_share, least_words, depth))
     kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains("lines_numbers", i))
     return (
-        docs.join(cut_lineage(drop).hint("shuffle_merge"), key == F.col("lines_doc"), "left")
+        docs.join(drop.hint("shuffle_merge"), key == F.col("lines_doc"), "left")
         .withColumn(text_col, F.when(F.col("lines_doc").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
         .withColumn("lines_dropped", F.when(F.col("lines_doc").isNull(), 0).otherwise(F.size("lines_numbers")))
         .drop("lines_doc", "lines_numbers")

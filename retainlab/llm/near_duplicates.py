@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from retainlab.llm.graph import components, in_blocks, pairs_within, whole_groups
 from retainlab.llm.words import MIX, in_portions, mixed, word_hashes
-from retainlab.session import cut_lineage
+from retainlab.session import cut_lineage, only_result
 
 SHINGLE = 5
 #: Registers; a prime, so that each shingle visits them in an order of its own.
@@ -183,6 +183,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document each; repeated rows give repeated results. A row without id stands alone.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return only_result(lambda: linked_texts(texts, percent, rounds)).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
+        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
+    )
+
+
+def linked_texts(texts: DataFrame, percent: int, rounds: int) -> DataFrame:
+    """``id``, ``n`` (set size) and ``component`` of each (``id``, ``text``) row."""
     all_rows = cut_lineage(sketches(texts))
     linkable = all_rows.where("n > 0 and id is not null")
     classes = cut_lineage(linkable.groupBy("set_a", "set_b").agg(F.min("id").alias("node")))
@@ -248,7 +256,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     named = linkable.select("id", "n", "set_a", "set_b").join(linked, ["set_a", "set_b"]).select("id", "n", "component")
     alone = all_rows.where("n = 0 or id is null").select("id", "n", F.col("id").alias("component"))
-    return named.union(alone).select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
-        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
-    )
+    return named.union(alone)

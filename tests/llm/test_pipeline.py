@@ -1,9 +1,12 @@
 """All pipeline stages on a small table with odd rows, and on an empty one."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
-from retainlab.session import cut_lineage
+from retainlab.llm import lines, near_duplicates
+from retainlab.session import cut_lineage, shared_root
 
 
 def test_every_stage_keeps_what_it_should(spark, tiny):
@@ -25,3 +28,13 @@ def test_empty_documents(spark, tiny):
     for _, stage in corpus_pipeline.STAGES:
         docs = cut_lineage(stage(spark, docs, tiny))
         assert docs.count() == 0
+
+
+def test_working_tables_go_once_the_result_is_written(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    folder = Path(shared_root(spark).removeprefix("file:"), "lineage")
+    for step in (near_duplicates.near_duplicates, lines.drop_recurring_lines):
+        before = set(folder.glob("*"))
+        found = step(docs)
+        assert len(set(folder.glob("*")) - before) == 1
+        assert found.count() == docs.count()
