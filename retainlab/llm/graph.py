@@ -65,11 +65,12 @@ def components(edges: DataFrame, share: int = 20_000) -> DataFrame:
     return tied.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def in_blocks(rows: DataFrame, key: str, row_id: str, most: int = 4096) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, row_id: str, most: int = 4096, carried: DataFrame | None = None) -> DataFrame:
     """Deals the rows of each key into groups of at most about ``2 * most`` rows that cover all pairs.
 
     A key with more rows is cut into blocks; every two blocks meet in one group. Adds ``block`` (the
     row's own) and ``group``, by which the result is partitioned and sorted. Keys with one row go.
+    Columns of ``carried``, a row per ``row_id``, join the rows only once these are dealt.
     """
     sizes = cut_lineage(rows.groupBy(key).count().where("count > 1"))
     blocks = F.ceil(F.col("count") / most).cast("int")
@@ -77,7 +78,10 @@ def in_blocks(rows: DataFrame, key: str, row_id: str, most: int = 4096) -> DataF
     met = F.explode(F.sequence(F.lit(0), blocks - 1))
     dealt = rows.join(sizes, key).withColumn("block", block).withColumn("other", met).drop("count")
     group = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))
-    return dealt.withColumn("group", group).drop("other").repartition("group").sortWithinPartitions("group")
+    dealt = dealt.withColumn("group", group).drop("other")
+    if carried is not None:
+        dealt = dealt.join(carried, row_id)
+    return dealt.repartition("group").sortWithinPartitions("group")
 
 
 def whole_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

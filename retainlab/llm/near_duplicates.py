@@ -78,7 +78,8 @@ def registers(hashes: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
         if not len(active):
             break
     smallest = -np.log1p(-np.minimum(least, 1 - 2.0**-53))
-    return np.clip(np.floor(40000 - np.log(np.maximum(smallest, 1e-17)) / np.log(BASE)), 0, 2**17 - 1).astype("<i4")
+    # From 394 for an empty set to 43163, so two bytes hold each.
+    return np.floor(4000 - np.log(np.maximum(smallest, 1e-17)) / np.log(BASE)).astype("<u2")
 
 
 def may_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, similarity: float) -> np.ndarray:
@@ -98,7 +99,8 @@ def may_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, si
 def part_reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     """Whether two sets may be similar enough by their ``LEAST`` smallest members.
 
-    Exact for smaller sets. For others the members up to the smaller end of both parts are a random
+    Hashes that differ may be equal in their upper halves, which only adds to what both share. Never rules
+    out smaller sets that are similar enough. For others the members up to the smaller end of both parts are a random
     sample of the union, of at least ``LEAST`` members; 12 points are over four standard deviations.
     """
     ends = [part[-1] for part in (x, y) if len(part) == LEAST]
@@ -128,50 +130,54 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 def band_keys(rows: DataFrame) -> DataFrame:
     """``id``, ``band`` and ``key`` for each band of each sketch."""
-    parts = [F.substring("registers", 4 * BAND * k + 1, 4 * BAND) for k in range(BANDS)]
+    parts = [F.substring("registers", 2 * BAND * k + 1, 2 * BAND) for k in range(BANDS)]
     keys = F.array(*(F.xxhash64(F.lit(k), part) for k, part in enumerate(parts)))
     return rows.select("id", F.posexplode(keys).alias("band", "key"))
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
-    """``id`` and ``members``, the sorted shingle hashes of a text as bytes."""
+def least_hashes(texts: DataFrame) -> DataFrame:
+    """``id`` and ``part``, the upper halves of the ``LEAST`` smallest shingle hashes of a text as bytes."""
 
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def least(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for part in in_portions(f.text):
-                members = [s.tobytes() for s in shingle_sets(list(f.text[part]))]
-                yield pd.DataFrame({"id": f.id[part], "members": members})
+                hashes = [(s[:LEAST] >> np.uint64(32)).astype("<u4").tobytes() for s in shingle_sets(list(f.text[part]))]
+                yield pd.DataFrame({"id": f.id[part], "part": hashes})
 
-    return docs.mapInPandas(sets, "id long, members binary")
+    return texts.mapInPandas(least, "id long, part binary")
 
 
-def verified(pairs: DataFrame, rows: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The (``a``, ``b``) rows whose full sets are similar enough."""
+def verified(pairs: DataFrame, rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The (``a``, ``b``) rows whose full sets are similar enough.
+
+    The sets are made anew from the texts, which take less than half of their room on the way.
+    """
 
     def likely(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             if len(f):
-                x, y = (np.frombuffer(b"".join(f[c]), "<i4").reshape(len(f), -1) for c in ("regs_a", "regs_b"))
+                x, y = (np.frombuffer(b"".join(f[c]), "<u2").reshape(len(f), -1) for c in ("regs_a", "regs_b"))
                 yield f.loc[may_reach(x, y, f.n_a, f.n_b, percent / 100 - 0.17), ["a", "b"]]
 
     def exact(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            keep = []
-            for x, y in zip(f.set_of_a, f.set_of_b, strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield f.loc[keep, ["a", "b"]]
+            for part in in_portions(f.text_a):
+                sets = (shingle_sets(list(f[c][part])) for c in ("text_a", "text_b"))
+                keep = []
+                for x, y in zip(*sets, strict=True):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                yield f[["a", "b"]][part][keep]
 
     def side(c: str) -> DataFrame:
         return rows.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("registers").alias(f"regs_{c}"))
 
-    def members(c: str) -> DataFrame:
-        return full.select(F.col("id").alias(c), F.col("members").alias(f"set_of_{c}"))
+    def text(c: str) -> DataFrame:
+        return texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
 
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     pairs = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInPandas(likely, "a long, b long"))
-    return cut_lineage(pairs.join(members("a"), "a").join(members("b"), "b").mapInPandas(exact, "a long, b long"))
+    return cut_lineage(pairs.join(text("a"), "a").join(text("b"), "b").mapInPandas(exact, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, rounds: int = 2) -> DataFrame:
@@ -193,14 +199,18 @@ def linked_texts(texts: DataFrame, percent: int, rounds: int) -> DataFrame:
     """``id``, ``n`` (set size) and ``component`` of each (``id``, ``text``) row."""
     all_rows = cut_lineage(sketches(texts))
     linkable = all_rows.where("n > 0 and id is not null")
-    classes = cut_lineage(linkable.groupBy("set_a", "set_b").agg(F.min("id").alias("node")))
-    nodes = linkable.join(classes.select(F.col("node").alias("id")), "id", "left_semi")
-    nodes = cut_lineage(nodes.select("id", "n", "registers").dropDuplicates(["id"]))
-    shared = cut_lineage(band_keys(nodes).groupBy("key").count().where("count > 1").select("key"))
-    members = cut_lineage(band_keys(nodes).join(shared, "key", "left_semi"))
-
+    head = F.min(F.struct("id", "n", "registers")).alias("head")
+    classes = linkable.groupBy("set_a", "set_b").agg(head).select("set_a", "set_b", "head.*")
+    classes = cut_lineage(classes.withColumnRenamed("id", "node"))
+    bands = band_keys(classes.withColumnRenamed("node", "id"))
+    shared = cut_lineage(bands.groupBy("key").count().where("count > 1").select("key"))
+    members = cut_lineage(bands.join(shared, "key", "left_semi"))
+
+    # Only the sets that share a bucket with another are looked at again.
     labels = cut_lineage(members.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct())
-    full = cut_lineage(full_sets(texts.join(labels.select(F.col("node").alias("id")), "id", "left_semi")).dropDuplicates(["id"]))
+    nodes = classes.join(labels, "node", "left_semi").select(F.col("node").alias("id"), "n", "registers")
+    nodes = cut_lineage(nodes.dropDuplicates(["id"]))
+    texts = cut_lineage(texts.join(labels.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"]))
 
     def merged(labels: DataFrame, pairs: DataFrame) -> DataFrame:
         """``labels`` after the components that the linked ``pairs`` touch have become one."""
@@ -226,13 +236,13 @@ def linked_texts(texts: DataFrame, percent: int, rounds: int) -> DataFrame:
         ends = cut_lineage(per_component.groupBy("key").agg(F.max(size).alias("most"), F.min(size).alias("fewest")))
         other = F.when(F.col("component") != F.col("most.component"), F.col("most.id")).otherwise(F.col("fewest.id"))
         pairs = rows.join(ends, "key").select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
-        labels = merged(labels, verified(pairs, nodes, full, percent))
+        labels = merged(labels, verified(pairs, nodes, texts, percent))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in whole_groups(frames):
-            regs = np.frombuffer(b"".join(f.registers), "<i4").reshape(len(f), -1)
+            regs = np.frombuffer(b"".join(f.registers), "<u2").reshape(len(f), -1)
             bands = regs[:, : BANDS * BAND].reshape(len(f), BANDS, BAND)
-            parts = [np.frombuffer(p, np.uint64) for p in f.part]
+            parts = [np.frombuffer(p, "<u4") for p in f.part]
             ids, comp, n, band = f.id.to_numpy(), f.component.to_numpy(), f.n.to_numpy(), f.band.to_numpy()
             for i, j in pairs_within(f.group.to_numpy(), f.block.to_numpy()):
                 apart = (comp[i] != comp[j]) & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j]))
@@ -248,9 +258,8 @@ def linked_texts(texts: DataFrame, percent: int, rounds: int) -> DataFrame:
 
     rows = cut_lineage(labelled())
     if not rows.isEmpty():
-        parts = full.select("id", F.substring("members", 1, 8 * LEAST).alias("part"))
-        dealt = in_blocks(rows.join(nodes, "id").join(parts, "id"), "key", "id")
-        labels = merged(labels, verified(dealt.mapInPandas(search, "a long, b long"), nodes, full, percent))
+        dealt = in_blocks(rows, "key", "id", carried=nodes.join(least_hashes(texts), "id"))
+        labels = merged(labels, verified(dealt.mapInPandas(search, "a long, b long"), nodes, texts, percent))
     linked = cut_lineage(
         classes.join(labels, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     )

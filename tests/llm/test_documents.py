@@ -59,6 +59,14 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_sketches_take_two_bytes_a_register(spark, rows):
+    table = spark.createDataFrame(rows, "id long, text string")
+    assert {len(r.registers) for r in near_duplicates.sketches(table).collect()} == {2 * near_duplicates.REGISTERS}
+    # Members with the smallest possible draws and sets without any still fit, in order.
+    empty, full = near_duplicates.registers(np.arange(200_000, dtype=np.uint64), np.ones(200_000, np.int64), 2).astype(int)
+    assert (0 < empty).all() and (empty < full).all()
+
+
 def test_parts_of_large_sets_tell_similar_from_unlike():
     rng = np.random.default_rng(1)
     for size in (100, 5000):
