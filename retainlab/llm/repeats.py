@@ -7,8 +7,9 @@ which every suffix states how many bytes it shares with the one before. The runs
 loser tree that decides by these shared lengths and looks at bytes only beyond them. Suffixes that
 share an anchor come out together, and the strings around it are then told apart exactly.
 
-An anchor that very many documents hold would be too much for one task. The strings around such an
-anchor become rows, and the first place of each string is found by an aggregation over all tasks.
+An anchor that very many documents hold would be too much for one task. What stands around such an
+anchor becomes rows, one for all places where a task meets the same bytes, and the first place of each
+string is found by an aggregation over all tasks.
 """
 
 from __future__ import annotations
@@ -173,15 +174,18 @@ def repeated_ranges(group: list[tuple], length: int) -> Iterator[tuple[int, int,
 def spread_ranges(around: DataFrame, length: int) -> DataFrame:
     """``id``, ``start`` and ``end`` of the strings in ``around`` that occurred before.
 
-    ``around`` has a row per anchor: ``id``, ``at``, ``text``, the bytes around it and where they
-    start, and ``lead``, how many of them stand before the anchor. Equal texts are settled as a whole.
-    Of the others, strings are taken only from the side of the anchor that another text shares.
+    ``around`` has ``text``, the bytes around an anchor, ``lead``, how many of them stand before it, and
+    the places where they start: document ``ids`` and, in the same order, ``starts``. Equal texts are
+    settled as a whole. Of the others, strings are taken only from the side of the anchor that another
+    text shares.
     """
     half = (length - GRAM) // 2
-    first = F.min(F.struct("id", "at")).alias("first")
-    texts = cut_lineage(around.groupBy("text", "lead").agg(first))
-    copies = around.join(texts, ["text", "lead"]).where(F.struct("id", "at") > F.col("first"))
-    copies = copies.select("id", F.col("at").alias("start"), (F.col("at") + F.length("text")).alias("end"))
+    places = F.arrays_zip(F.col("ids").alias("id"), F.col("starts").alias("at"))
+    least, most = F.min(F.array_min(places)).alias("first"), F.max(F.array_max(places)).alias("last")
+    texts = cut_lineage(around.groupBy("text", "lead").agg(least, most))
+    copies = around.join(texts.where("first < last"), ["text", "lead"])
+    copies = copies.select("first", F.length("text").alias("size"), F.inline(places)).where(F.struct("id", "at") > F.col("first"))
+    copies = copies.select("id", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
     last, middle = F.length("text") - length, F.col("lead") - half
     before = F.struct(F.lit(0).alias("low"), F.least(middle, last).alias("high"),
                       F.xxhash64(F.lit(0), F.substring("text", middle + 1, F.lit(half + GRAM))).alias("side"))
@@ -192,6 +196,7 @@ def spread_ranges(around: DataFrame, length: int) -> DataFrame:
     each = sides.join(common, "side").select("text", "first", F.explode(F.sequence("low", "high")).alias("k"))
     string = F.unhex(F.md5(F.substring("text", F.col("k") + 1, F.lit(length)))).alias("string")
     strings = cut_lineage(each.select(string, F.col("first.id").alias("id"), (F.col("first.at") + F.col("k")).alias("at")))
+    first = F.min(F.struct("id", "at")).alias("first")
     known = strings.groupBy("string").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
     later = strings.join(known, "string").where(F.struct("id", "at") > F.col("first"))
     return copies.union(later.select("id", "at", F.col("at") + length))
@@ -231,27 +236,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = wanted.select("id", F.col("use.place").alias("places"), F.transform("use.part", lambda p: F.coalesce(p, F.lit(-1))).alias("parts"))
 
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sorted runs of suffixes, one per part, and the bytes around each hot anchor."""
+        """Sorted runs of suffixes, one per part, and the different bytes around hot anchors with their places."""
         held: dict[int, list[tuple]] = {}
-        around: list[tuple] = []
+        around: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
         n = 0
 
         def sent() -> pd.DataFrame:
-            runs = [(part, front_coded(sorted(r)), None, None, None, None) for part, r in held.items()]
-            return pd.DataFrame(runs + around, columns=["part", "run", "id", "at", "lead", "text"]).astype(dict.fromkeys(["part", "id", "at", "lead"], "Int64"))
+            rows = [(part, front_coded(sorted(r)), None, None, None, None) for part, r in held.items()]
+            rows += [(None, None, *key, *map(list, zip(*places, strict=True))) for key, places in around.items()]
+            return pd.DataFrame(rows, columns=["part", "run", "lead", "text", "ids", "starts"]).astype({"part": "Int64", "lead": "Int64"})
 
         for f in frames:
             for doc, text, places, of in zip(f.id, f.bytes, f.places, f.parts, strict=True):
                 for at, part in zip(places.tolist(), of.tolist(), strict=True):
                     start = max(0, at - length + GRAM)
                     if part < 0:
-                        around.append((None, None, doc, start, at - start, text[start : at + length]))
+                        around.setdefault((at - start, text[start : at + length]), []).append((doc, start))
                     else:
                         held.setdefault(part, []).append((text[at : at + length], text[start:at], doc, at))
                     n += 1
                     if n >= 200_000:
                         yield sent()
-                        held, around, n = {}, [], 0
+                        held, around, n = {}, {}, 0
         yield sent()
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -273,11 +279,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out += repeated_ranges(group, length) if len(group) > 1 else ()
         yield pd.DataFrame(out, columns=["id", "start", "end"])
 
-    taken = cut_lineage(named.join(wanted, "id").mapInPandas(suffixes, "part long, run binary, id long, at long, lead int, text binary"))
+    taken = cut_lineage(named.join(wanted, "id").mapInPandas(suffixes, "part long, run binary, lead int, text binary, ids array<long>, starts array<long>"))
     sorted_runs = taken.where("part is not null").select("part", "run").repartition(parts, "part")
     ranges = sorted_runs.mapInPandas(merge, "id long, start long, end long")
     if not often.where("hot").isEmpty():
-        ranges = ranges.union(spread_ranges(taken.where("part is null").select("id", "at", "lead", "text"), length))
+        ranges = ranges.union(spread_ranges(taken.where("part is null").select("text", "lead", "ids", "starts"), length))
     ranges = ranges.union(copies)
     ranges = cut_lineage(ranges.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")))
 

@@ -117,6 +117,23 @@ def test_repeats_of_short_passages_and_periodic_texts(spark, monkeypatch, hot):
     assert found == without_repeats(rows)
 
 
+def test_a_frequent_passage_makes_few_rows(spark, monkeypatch):
+    # Made-up documents that share one passage.
+    passage = prose(300)
+    rows = [(i, f"{prose(20)} {passage} {prose(20)}") for i in range(100)]
+    monkeypatch.setattr(repeats, "HOT", 50)
+    spread, made = repeats.spread_ranges, []
+
+    def counted(around, length):
+        made.append((around.count(), around.select(F.explode("ids")).count()))
+        return spread(around, length)
+
+    monkeypatch.setattr(repeats, "spread_ranges", counted)
+    assert repeats_removed(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)) == without_repeats(rows)
+    [(found, places)] = made
+    assert found < places / 4
+
+
 def test_merged_runs_are_sorted_with_their_shared_lengths():
     rows = sorted((bytes(RNG.choices(b"ab", k=12)), i) for i in range(300))
     runs = [repeats.front_coded(rows[k::5]) for k in range(5)]
